@@ -218,3 +218,11 @@ counts AS (
 SELECT CAST(row_number() OVER (ORDER BY dataset_count DESC, organization) AS INTEGER) AS rank,
        organization, CAST(dataset_count AS BIGINT) AS dataset_count
 FROM counts ORDER BY dataset_count DESC, organization LIMIT 10"""
+
+# Building blocks shared with the reference SQL of other jobs.
+CATALOG_CTES = _CATALOG_CTES
+WS_LITERAL = _WS
+DISTINCT_LANDED = _DISTINCT_LANDED
+JURISDICTION_LITERAL = _J
+na_null = _na
+epoch_day = _day
