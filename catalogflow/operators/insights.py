@@ -73,7 +73,7 @@ def top_tags(view: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, k, "frequency", "tag").select("rank", "tag", "frequency")
 
 
-def insight_counts(view: DataFrame) -> DataFrame:
+def insight_counts(view: DataFrame, group_by: list[str] | None = None) -> DataFrame:
     """All four insight counts from one pass over the catalog.
 
     Each catalog row emits one weighted key per insight it feeds (its
@@ -106,21 +106,26 @@ def insight_counts(view: DataFrame) -> DataFrame:
         F.concat(scalars, F.coalesce(tags, F.array().cast(entry_type))),
         lambda e: e["label"].isNotNull(),
     )
+    keys = list(group_by or [])
     return (
-        view.select(F.explode(entries).alias("e"))
-        .select("e.insight", "e.label", "e.w", "e.ord")
-        .groupBy("insight", "label")
+        view.select(*keys, F.explode(entries).alias("e"))
+        .select(*keys, "e.insight", "e.label", "e.w", "e.ord")
+        .groupBy(*keys, "insight", "label")
         .agg(F.sum("w").alias("value"), F.max("ord").alias("ord"))
     )
 
 
-def analyze(view: DataFrame) -> DataFrame:
-    """The four insights in long form: insight, label, value, rank.
+def analyze(view: DataFrame, group_by: list[str] | None = None) -> DataFrame:
+    """The four insights in long form: [group keys,] insight, label, value, rank.
 
     top_organizations and top_sectors count distinct non-null ids (10 each),
     top_tags counts occurrences (20), data_freshness counts rows for every
     year.  Ranks go by value descending then label; freshness ranks by year.
+    With ``group_by`` (for example one catalog per collection run) the
+    insights are computed per group.
     """
+    if group_by:
+        return _analyze_grouped(view, list(group_by))
     counts = insight_counts(view)
     parts = []
     for insight, k in INSIGHT_LIMITS.items():
@@ -138,6 +143,32 @@ def analyze(view: DataFrame) -> DataFrame:
     return out
 
 
+def _analyze_grouped(view: DataFrame, keys: list[str]) -> DataFrame:
+    counts = insight_counts(view, keys)
+    ranked = Window.partitionBy(*keys, "insight").orderBy(F.col("value").desc(), F.col("label").asc())
+    by_year = Window.partitionBy(*keys, "insight").orderBy("ord")
+    cols = [*keys, "insight", "label", "value", "rank"]
+    parts = []
+    for k in sorted(set(INSIGHT_LIMITS.values())):
+        names = [n for n, lim in INSIGHT_LIMITS.items() if lim == k]
+        # a literal rank limit lets Spark trim each map partition before the shuffle
+        parts.append(
+            counts.where(F.col("insight").isin(*names))
+            .withColumn("rank", F.row_number().over(ranked))
+            .where(F.col("rank") <= k)
+            .select(*cols)
+        )
+    parts.append(
+        counts.where(F.col("insight") == DATA_FRESHNESS)
+        .withColumn("rank", F.row_number().over(by_year))
+        .select(*cols)
+    )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 CHART_NAMES = {
     TOP_ORGANIZATIONS: "top_organisations",
     TOP_SECTORS: "format_distribution",
