@@ -53,11 +53,11 @@ def running_total(
     df: DataFrame,
     partition_by: list[str],
     order_by: str,
-    value: str,
-    name: str,
+    value: str | list[str],
+    name: str | list[str],
     block_size: int = 4096,
 ) -> DataFrame:
-    """Running sum of ``value`` per ``partition_by`` group in ``order_by`` order.
+    """Running sums of ``value`` column(s) per ``partition_by`` group in ``order_by`` order.
 
     ``order_by`` must be an integer column that is unique within a group.  A
     plain window would hold a whole group in one task; here rows are first
@@ -66,23 +66,28 @@ def running_total(
     rows only, and each block then runs its own window.  Every task therefore
     holds at most one block, however large a group is.
     """
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
     block = F.floor(F.col(order_by) / F.lit(block_size)).cast("bigint")
     with_block = df.withColumn("_blk", block)
-    sums = with_block.groupBy(*partition_by, "_blk").agg(F.sum(value).alias("_bsum"))
+    sums = with_block.groupBy(*partition_by, "_blk").agg(
+        *[F.sum(v).alias(f"_bsum{i}") for i, v in enumerate(values)]
+    )
     prior = Window.partitionBy(*partition_by).orderBy("_blk").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = sums.select(
-        *partition_by, "_blk", F.coalesce(F.sum("_bsum").over(prior), F.lit(0)).alias("_boff")
+        *partition_by,
+        "_blk",
+        *[F.coalesce(F.sum(f"_bsum{i}").over(prior), F.lit(0)).alias(f"_boff{i}") for i in range(len(values))],
     )
     inside = Window.partitionBy(*partition_by, "_blk").orderBy(order_by).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    return (
-        with_block.join(offsets, [*partition_by, "_blk"])
-        .withColumn(name, F.col("_boff") + F.sum(value).over(inside))
-        .drop("_blk", "_boff")
-    )
+    out = with_block.join(offsets, [*partition_by, "_blk"])
+    for i, (v, n) in enumerate(zip(values, names)):
+        out = out.withColumn(n, F.col(f"_boff{i}") + F.sum(v).over(inside))
+    return out.drop("_blk", *[f"_boff{i}" for i in range(len(values))])
 
 
 def top_k(df: DataFrame, k: int, value: str, key: str, rank: str = "rank") -> DataFrame:

@@ -60,9 +60,15 @@ def _catalog(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
     return build_catalog(_landed(spark, tables_dir), **params)
 
 
-def write_catalog(catalog: DataFrame, path: str) -> bool:
-    """Write the catalog as Parquet, replacing an earlier one; an empty catalog is not written."""
-    if catalog.isEmpty():
+def write_catalog(catalog: DataFrame, path: str, source: DataFrame | None = None) -> bool:
+    """Write the catalog as Parquet, replacing an earlier one; an empty catalog is not written.
+
+    ``source`` (the matching records before deduplication) is checked for
+    emptiness instead of the catalog when given: the check then stops at the
+    first matching record instead of computing the deduplication.
+    """
+    probe = source if source is not None else catalog
+    if probe.isEmpty():
         log.warning("No records to consolidate; nothing written to %s", path)
         return False
     catalog.write.mode("overwrite").parquet(path)
@@ -89,7 +95,7 @@ def consolidate_catalog(
     landed = _landed(spark, tables_dir)
     catalog = build_catalog(landed, jurisdiction, base_url)
     path = output_dir or new_run_dir(spark, "catalog")
-    if not write_catalog(catalog, path):
+    if not write_catalog(catalog, path, rec.jurisdiction_filter(landed, jurisdiction)):
         return empty_catalog(spark)
     written = spark.read.parquet(path)
     counts = consolidation_counts(landed, written, jurisdiction).first()
@@ -138,8 +144,9 @@ def analyze_catalog(
     (a folder per insight).
     """
     path = output_dir or new_run_dir(spark, "analysis")
-    catalog = _catalog(spark, tables_dir, jurisdiction=jurisdiction, base_url=base_url)
-    if not write_catalog(catalog, f"{path}/catalog"):
+    landed = _landed(spark, tables_dir)
+    catalog = build_catalog(landed, jurisdiction, base_url)
+    if not write_catalog(catalog, f"{path}/catalog", rec.jurisdiction_filter(landed, jurisdiction)):
         return spark.createDataFrame([], "insight string, label string, value bigint, rank int")
     written = spark.read.parquet(f"{path}/catalog")
     return write_insights(ins.analyze(ins.analysis_view(written)), f"{path}/insights")

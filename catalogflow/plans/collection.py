@@ -182,8 +182,9 @@ def collect(
     read them (stop rules, landing, matching).
     """
     used = resolve_pages(responses, keep_doc=True, keep_body=False).persist(StorageLevel.MEMORY_AND_DISK)
+    # one small row per page, read by several steps of the stop rules
+    summaries = _summaries(used, jurisdiction, bound).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        summaries = _summaries(used, jurisdiction, bound)
         cut = coll.collection_cutoff(summaries, target, use_bound=bound is not None)
         kept = coll.kept_page_keys(cut, used.where(F.col("succeeded")))
         pages_path = f"{output_dir}/pages"
@@ -192,6 +193,7 @@ def collect(
         matched_path = f"{output_dir}/matched"
         matched_sink.write_matched(matching_records(landed, jurisdiction), matched_path)
     finally:
+        summaries.unpersist()
         used.unpersist()
     return {"pages": pages_path, "matched": matched_path}
 
