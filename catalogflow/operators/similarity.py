@@ -28,39 +28,45 @@ def title_sets(table: DataFrame) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of distinct word sets (key_a < key_b) with Jaccard >= threshold, and the value."""
+    """Pairs of distinct word sets (key_a < key_b) with Jaccard >= threshold, and the value.
+
+    Prefix rows carry their set's words, so each candidate is scored right
+    after the prefix join; pairs that share several prefix words are scored
+    more than once and deduplicated after the threshold test, which keeps far
+    fewer rows than deduplicating candidates first.
+    """
     distinct = sets.select("set_key", "words").dropDuplicates(["set_key"])
     freq = distinct.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("f"))
-    tokens = distinct.select("set_key", F.size("words").alias("n"), F.explode("words").alias("w"))
-    with_f = tokens.join(freq, "w")
+    tokens = distinct.select("set_key", "words", F.size("words").alias("n"), F.explode("words").alias("w"))
     order = Window.partitionBy("set_key").orderBy("f", "w")
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)).cast("int") + 1
-    prefixes = with_f.withColumn("k", F.row_number().over(order)).where(F.col("k") <= prefix_len)
-    a = prefixes.select(F.col("w"), F.col("set_key").alias("key_a"), F.col("n").alias("n_a"))
-    b = prefixes.select(F.col("w"), F.col("set_key").alias("key_b"), F.col("n").alias("n_b"))
-    candidates = (
-        a.join(b, "w")
-        .where((F.col("key_a") < F.col("key_b"))
-               & (F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b")))
-        .select("key_a", "key_b")
-        .distinct()
+    prefixes = (
+        tokens.join(freq, "w")
+        .withColumn("k", F.row_number().over(order))
+        .where(F.col("k") <= prefix_len)
+        .select("w", "set_key", "n", "words")
     )
-    wa = distinct.select(F.col("set_key").alias("key_a"), F.col("words").alias("wa"))
-    wb = distinct.select(F.col("set_key").alias("key_b"), F.col("words").alias("wb"))
+    a = prefixes.select("w", F.col("set_key").alias("key_a"), F.col("n").alias("n_a"), F.col("words").alias("wa"))
+    b = prefixes.select("w", F.col("set_key").alias("key_b"), F.col("n").alias("n_b"), F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size(F.array_union("wa", "wb"))
+    jaccard = inter / (F.col("n_a") + F.col("n_b") - inter)
     return (
-        candidates.join(wa, "key_a")
-        .join(wb, "key_b")
-        .select("key_a", "key_b", (inter / union).alias("similarity"))
+        a.join(b, "w")
+        .where(
+            (F.col("key_a") < F.col("key_b"))
+            & (F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b"))
+        )
+        .select("key_a", "key_b", jaccard.alias("similarity"))
         .where(F.col("similarity") >= F.lit(threshold))
+        .dropDuplicates(["key_a", "key_b"])
     )
 
 
 def near_duplicate_pairs(table: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of datasets (id_a < id_b) whose title word sets have Jaccard >= threshold."""
-    sets = title_sets(table).select("dataset_id", "set_key")
-    sim = similar_sets(title_sets(table), threshold)
+    all_sets = title_sets(table)
+    sets = all_sets.select("dataset_id", "set_key")
+    sim = similar_sets(all_sets, threshold)
     # pairs across different similar sets
     left = sets.select(F.col("set_key").alias("key_a"), F.col("dataset_id").alias("x"))
     right = sets.select(F.col("set_key").alias("key_b"), F.col("dataset_id").alias("y"))
@@ -86,8 +92,9 @@ def duplicate_groups(table: DataFrame, threshold: float = 0.8) -> DataFrame:
     smallest dataset id of the family and group_size its member count.
     Datasets in no pair are left out.
     """
-    sets = title_sets(table).select("dataset_id", "set_key")
-    sim = similar_sets(title_sets(table), threshold)
+    all_sets = title_sets(table)
+    sets = all_sets.select("dataset_id", "set_key")
+    sim = similar_sets(all_sets, threshold)
     members = sets.groupBy("set_key").agg(F.count(F.lit(1)).alias("m"))
     self_edges = members.where(F.col("m") >= 2).select(F.col("set_key").alias("src"), F.col("set_key").alias("dst"))
     edges = sim.select(F.col("key_a").alias("src"), F.col("key_b").alias("dst"))
