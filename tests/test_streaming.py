@@ -92,3 +92,37 @@ def test_format_counts_count_each_resource_once(spark, scale):
     got = format_counts.maintain(table_stream(spark, folder, "dataset_resources", 1), state).read(spark)
     expected = P.format_distribution(spark, tables_dir(scale))
     assert_same_rows(spark_rows(got.select("format", "datasets", "resources")), spark_rows(expected))
+
+
+def test_keyed_log_compaction_matches_replayed_history(spark):
+    """Reads through bases equal a plain replay of every batch, at every point in time."""
+    import random
+
+    from catalogflow.streaming.state import KeyedLog
+
+    rng = random.Random(11)
+    log = KeyedLog(tempfile.mkdtemp(prefix="keyed-"), ["k"], "k string, v bigint", compact_every=3)
+    expected = {}
+    history = []
+    for batch in range(11):
+        changed = {}
+        for _ in range(rng.randint(0, 6)):
+            key = rng.choice(["a", "b", "c", "d", None, ""])
+            changed[key] = [rng.randint(0, 3) for _ in range(rng.randint(1, 2))]
+        removed = [k for k in expected if rng.random() < 0.2 and k not in changed]
+        rows = spark.createDataFrame([(k, v) for k, vs in changed.items() for v in vs], "k string, v bigint")
+        gone = spark.createDataFrame([(k,) for k in removed], "k string")
+        if batch == 5:  # a replayed batch first writes something else, then the real rows
+            log.write(spark.createDataFrame([("z", 9)], "k string, v bigint"), batch)
+        log.write(rows, batch, gone)
+        for k in removed:
+            expected.pop(k)
+        expected.update(changed)
+        history.append({k: sorted(vs) for k, vs in expected.items()})
+    for before in range(1, 12):
+        got = {}
+        for r in log.read(spark, before_batch=before).collect():
+            got.setdefault(r.k, []).append(r.v)
+        assert {k: sorted(vs) for k, vs in got.items()} == history[before - 1], before
+    assert log.last_batch(spark) == 10
+    assert sorted(os.listdir(os.path.join(log.path, "bases"))) == ["through=2", "through=5", "through=8"]
