@@ -110,39 +110,96 @@ def description_topics(table: DataFrame, k: int = 8, vocab_size: int = 5000, max
     )
 
 
-def suggest_tags(table: DataFrame, threshold: float = 0.8, min_score: float = 0.5) -> DataFrame:
-    """Tags that similar datasets carry and this one lacks.
+def _set_links(words: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Group datasets by word set and link similar sets.
+
+    ``words`` has dataset_id and a non-empty word array.  Returns the
+    memberships (dataset_id, set_key), one per distinct pair, and the links
+    (set_key, other, w) from each set to every set with Jaccard similarity at
+    least ``threshold``, itself included with weight 1.  Datasets sharing a
+    word set are never paired with each other; the set stands for them all.
+    """
+    sets = words.select("dataset_id", F.array_sort("words").alias("words")).select(
+        "dataset_id", "words", F.array_join("words", "\u0001").alias("set_key")
+    )
+    members = sets.select("dataset_id", "set_key").distinct()
+    links = members.select("set_key").distinct().select(
+        "set_key", F.col("set_key").alias("other"), F.lit(1.0).alias("w")
+    )
+    if threshold >= 1.0:  # only identical sets reach 1: grouping alone, no join
+        return members, links
+    sim = similarity.similar_sets(sets, threshold)
+    links = links.unionByName(
+        sim.select(F.col("key_a").alias("set_key"), F.col("key_b").alias("other"), F.col("similarity").alias("w"))
+    ).unionByName(
+        sim.select(F.col("key_b").alias("set_key"), F.col("key_a").alias("other"), F.col("similarity").alias("w"))
+    )
+    return members, links
+
 
-    Neighbours are datasets whose title word sets have Jaccard similarity >=
-    ``threshold`` (the exact near-duplicate title join); each neighbour weighs
-    the mean of its title and description similarity, the latter computed for
-    those pairs only.  A tag's score is the weight of the neighbours carrying
-    it over the weight of all neighbours; tags scoring at least ``min_score``
-    are suggested.  Columns: dataset_id, tag, score, neighbours.
+def _tag_evidence(members: DataFrame, links: DataFrame, tag_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Neighbour weight per dataset and tag (``num``) and over all neighbours (``den``).
+
+    A dataset's neighbours are the other members of its set and the members
+    of linked sets, each weighing the link.  Sums are formed per set from
+    member and carrier counts, then handed to each member, so the work grows
+    with the number of sets, links and tags, not with pairs of datasets.
     """
-    pairs = similarity.near_duplicate_pairs(table, threshold)
-    desc = table.select("dataset_id", word_set(F.col("description")).alias("dw"))
-    da = desc.select(F.col("dataset_id").alias("id_a"), F.col("dw").alias("da"))
-    db = desc.select(F.col("dataset_id").alias("id_b"), F.col("dw").alias("db"))
-    inter = F.size(F.array_intersect("da", "db"))
-    union = F.size(F.array_union("da", "db"))
-    desc_sim = F.coalesce(F.when(union > 0, inter / union), F.lit(0.0))
-    weighted = pairs.join(da, "id_a").join(db, "id_b").select(
-        "id_a", "id_b", ((F.col("similarity") + desc_sim) / 2).alias("w")
+    size = members.groupBy("set_key").agg(F.count(F.lit(1)).alias("m"))
+    carriers = members.join(tag_rows, "dataset_id").groupBy("set_key", "tag").agg(F.count(F.lit(1)).alias("c"))
+    per_set_den = (
+        links.join(size.withColumnRenamed("set_key", "other"), "other")
+        .groupBy("set_key")
+        .agg((F.sum(F.col("w") * F.col("m")) - 1).alias("den"), (F.sum("m") - 1).alias("n"))
     )
-    edges = weighted.select(F.col("id_a").alias("d"), F.col("id_b").alias("n"), "w").unionByName(
-        weighted.select(F.col("id_b").alias("d"), F.col("id_a").alias("n"), "w")
+    per_set_num = (
+        links.join(carriers.withColumnRenamed("set_key", "other"), "other")
+        .groupBy("set_key", "tag")
+        .agg(F.sum(F.col("w") * F.col("c")).alias("num"))
     )
-    tag_rows = table.select("dataset_id", F.explode(F.array_distinct(clean_tag_pieces(F.col("tags")))).alias("tag"))
-    degree = edges.groupBy("d").agg(F.count(F.lit(1)).alias("neighbours"), F.sum("w").alias("total_w"))
-    carried = edges.join(tag_rows.withColumnRenamed("dataset_id", "n"), "n").groupBy("d", "tag").agg(
-        F.sum("w").alias("tag_w")
+    num = members.join(per_set_num, "set_key").select("dataset_id", "tag", "num")
+    den = members.join(per_set_den, "set_key").select("dataset_id", "den", "n")
+    return num, den
+
+
+def suggest_tags(table: DataFrame, threshold: float = 0.8, min_score: float = 0.5,
+                 description_threshold: float = 1.0) -> DataFrame:
+    """Tags that similar datasets carry and this one lacks.
+
+    Two datasets are title neighbours when their title word sets have Jaccard
+    similarity >= ``threshold`` and description neighbours when their
+    description word sets reach ``description_threshold`` (exact
+    prefix-filtered joins over distinct word sets; empty sets have no
+    neighbours).  By default description neighbours share their whole word
+    set, which needs grouping only: descriptions are long and often drawn
+    from a small vocabulary, where a lower threshold makes most pairs of
+    descriptions candidates and the join approaches all pairs.  Each neighbour weighs its similarity, and one that is both
+    counts in both.  A tag's score is the weight of the neighbours carrying it
+    over the weight of all neighbours; tags of the dataset itself are never
+    suggested, and tags scoring at least ``min_score`` are.  Rows without an
+    id are ignored.  Columns: dataset_id, tag, score, title_neighbours,
+    description_neighbours.
+    """
+    rows = table.where(F.col("dataset_id").isNotNull())
+    tag_rows = rows.select(
+        "dataset_id", F.explode(F.array_distinct(clean_tag_pieces(F.col("tags")))).alias("tag")
+    ).distinct()
+    nums, dens = [], []
+    for i, (column, cut) in enumerate([("title", threshold), ("description", description_threshold)]):
+        words = rows.select("dataset_id", word_set(F.col(column)).alias("words")).where(F.size("words") > 0)
+        num, den = _tag_evidence(*_set_links(words, cut), tag_rows)
+        nums.append(num)
+        dens.append(den.select("dataset_id", "den", *[
+            (F.col("n") if j == i else F.lit(0).cast("bigint")).alias(f"n{j}") for j in range(2)
+        ]))
+    evidence = nums[0].unionByName(nums[1]).groupBy("dataset_id", "tag").agg(F.sum("num").alias("num"))
+    totals = dens[0].unionByName(dens[1]).groupBy("dataset_id").agg(
+        F.sum("den").alias("den"), F.sum("n0").alias("title_neighbours"), F.sum("n1").alias("description_neighbours")
     )
-    own = tag_rows.withColumnRenamed("dataset_id", "d")
     return (
-        carried.join(own, ["d", "tag"], "left_anti")
-        .join(degree, "d")
-        .select(F.col("d").alias("dataset_id"), "tag", (F.col("tag_w") / F.col("total_w")).alias("score"),
-                "neighbours")
+        evidence.join(tag_rows, ["dataset_id", "tag"], "left_anti")
+        .join(totals.where(F.col("den") > 0), "dataset_id")
+        .select("dataset_id", "tag", (F.col("num") / F.col("den")).alias("score"),
+                "title_neighbours", "description_neighbours")
         .where(F.col("score") >= F.lit(min_score))
     )

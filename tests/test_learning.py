@@ -46,12 +46,81 @@ def test_topics_label_every_dataset(spark, sf):
 
 
 def test_suggested_tags_come_from_similar_datasets(spark):
-    # made-up rows: a and b share a title; b lacks a's tag "rain"
+    # made-up rows: a and b share a title and a description; b lacks a's tag "rain"
     rows = [
         ("a", "Rainfall in Agra for 2020", "rain|water", "monthly totals"),
         ("b", "Rainfall in Agra for 2020", "water", "monthly totals"),
         ("c", "Bus routes", "transport", "routes"),
     ]
     df = spark.createDataFrame(rows, "dataset_id string, title string, tags string, description string")
-    got = {(r.dataset_id, r.tag): (r.score, r.neighbours) for r in L.suggest_tags(df).collect()}
-    assert got == {("b", "rain"): (1.0, 1)}
+    got = {(r.dataset_id, r.tag): (r.score, r.title_neighbours, r.description_neighbours)
+           for r in L.suggest_tags(df).collect()}
+    assert got == {("b", "rain"): (1.0, 1, 1)}
+
+
+def test_description_alone_finds_a_neighbour(spark):
+    # made-up rows: different titles, the same description
+    rows = [
+        ("h1", "Hospital beds by district", "health|beds", "beds in government hospitals"),
+        ("h2", "Bed capacity 2021", "beds", "Beds in government hospitals."),
+    ]
+    df = spark.createDataFrame(rows, "dataset_id string, title string, tags string, description string")
+    got = {(r.dataset_id, r.tag): (r.score, r.title_neighbours, r.description_neighbours)
+           for r in L.suggest_tags(df).collect()}
+    assert got == {("h2", "health"): (1.0, 0, 1)}
+
+
+def _brute_force_suggestions(rows, threshold, min_score):
+    """Every membership of every id compared with every other one, in plain Python."""
+    import re
+
+    def words(text):
+        return frozenset(w for w in re.split(r"[^\w]+|_", (text or "").lower()) if w)
+
+    def tags(text):
+        return {t.strip() for t in (text or "").split("|") if t.strip()}
+
+    ids = {r[0] for r in rows if r[0] is not None}
+    own = {d: set().union(*[tags(r[2]) for r in rows if r[0] == d]) for d in ids}
+    num, den, counts = {}, {}, {}
+    for col, which in [(1, 0), (3, 1)]:
+        members = {(r[0], words(r[col])) for r in rows if r[0] is not None and words(r[col])}
+        for d, s in members:
+            for e, t in members:
+                if (d, s) == (e, t):
+                    continue
+                w = len(s & t) / len(s | t)
+                if w < threshold:
+                    continue
+                den[d] = den.get(d, 0.0) + w
+                counts.setdefault(d, [0, 0])[which] += 1
+                for tag in own[e]:
+                    num[(d, tag)] = num.get((d, tag), 0.0) + w
+    out = {}
+    for (d, tag), n in num.items():
+        if tag not in own[d] and den[d] > 0 and n / den[d] >= min_score:
+            out[(d, tag)] = (round(n / den[d], 9), *counts[d])
+    return out
+
+
+def test_suggestions_match_a_brute_force_count(spark):
+    import random
+
+    rng = random.Random(5)
+    vocab = ["rain", "fall", "agra", "bus", "route", "2020", "2021", "école", "district"]
+    tag_pool = ["water", "transport", "climate", " padded ", "", "health"]
+    # made-up rows, with a null id, a repeated row, an id on two rows, blank text and a large same-title group
+    rows = []
+    for i in range(60):
+        title = " ".join(rng.sample(vocab, rng.randint(1, 4)))
+        desc = " ".join(rng.sample(vocab, rng.randint(0, 3)))
+        tagstr = "|".join(rng.sample(tag_pool, rng.randint(0, 3)))
+        rows.append((f"d{i % 45}", title, tagstr, desc))
+    rows += [(None, "rain fall", "water", "rain"), rows[3], ("blank", "", "water", None)]
+    rows += [(f"g{i}", "Same Title Here", "climate" if i % 3 else "", f"note {i}") for i in range(40)]
+    df = spark.createDataFrame(rows, "dataset_id string, title string, tags string, description string")
+    got = {(r.dataset_id, r.tag): (round(r.score, 9), r.title_neighbours, r.description_neighbours)
+           for r in L.suggest_tags(df, threshold=0.5, min_score=0.3, description_threshold=0.5).collect()}
+    expected = _brute_force_suggestions(rows, 0.5, 0.3)
+    assert any(d.startswith("g") for d, _ in expected)
+    assert got == expected
