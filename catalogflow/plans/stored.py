@@ -154,6 +154,11 @@ def tag_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.trend_by_year(_snapshot(spark, tables_dir))
 
 
+def sector_tag_lift(spark: SparkSession, tables_dir: str, k: int = 5, min_datasets: int = 3) -> DataFrame:
+    """The tags that most distinguish each sector of the snapshot from the rest of the catalog."""
+    return tags.sector_lift(_snapshot(spark, tables_dir), k, min_datasets)
+
+
 def title_near_duplicates(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
     """Pairs of snapshot datasets whose title word sets have Jaccard similarity >= threshold."""
     return similarity.near_duplicate_pairs(_snapshot(spark, tables_dir), threshold)

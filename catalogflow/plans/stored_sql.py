@@ -140,6 +140,26 @@ SELECT tag, CAST(u.y AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS uses,
   count(DISTINCT dataset_id) / any_value(per_year.n) AS share_of_year
 FROM u JOIN per_year ON u.y = per_year.y GROUP BY tag, u.y"""
 
+SECTOR_TAG_LIFT = f"""WITH r AS (
+  SELECT trim(sector, {WS}) AS sector, tags FROM catalog_snapshot WHERE trim(sector, {WS}) <> ''
+),
+p AS (SELECT sector, unnest(list_distinct({_PIECES})) AS tag FROM r),
+st AS (SELECT sector, tag, count(*) AS datasets FROM p GROUP BY 1, 2),
+t AS (SELECT tag, sum(datasets) AS tag_datasets FROM st GROUP BY 1),
+s AS (SELECT sector, count(*) AS sector_datasets FROM r GROUP BY 1),
+n AS (SELECT sum(sector_datasets) AS total FROM s),
+l AS (
+  SELECT st.sector, st.tag, st.datasets, s.sector_datasets, t.tag_datasets,
+    CAST(st.datasets AS DOUBLE) * n.total / (CAST(s.sector_datasets AS DOUBLE) * t.tag_datasets) AS lift
+  FROM st JOIN t USING (tag) JOIN s USING (sector), n WHERE st.datasets >= 3
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sector ORDER BY lift DESC, datasets DESC, tag) AS rank FROM l
+)
+SELECT sector, tag, CAST(datasets AS BIGINT) AS datasets, CAST(sector_datasets AS BIGINT) AS sector_datasets,
+  CAST(tag_datasets AS BIGINT) AS tag_datasets, lift, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 5"""
+
 SIMILAR_TITLE_PAIRS = """WITH w AS (
   SELECT dataset_id,
     list_distinct(list_filter(regexp_split_to_array(lower(title), '[^\\p{L}\\p{N}]+'), lambda x: x <> '')) AS s

@@ -22,6 +22,7 @@ CASES = [
     (P.tag_cooccurrence, S.TAG_PAIRS),
     (P.tag_trend_by_year, S.TAG_USE_BY_YEAR),
     (P.title_near_duplicates, S.SIMILAR_TITLE_PAIRS),
+    (P.sector_tag_lift, S.SECTOR_TAG_LIFT),
     (P.catalog_csv_scan, S.SNAPSHOT_AS_READ_FROM_CSV),
     (P.page_match_counts, S.RECORDS_AND_MATCHES_PER_PAGE),
     (P.jurisdiction_breakdown, S.DATASETS_PER_JURISDICTION),
