@@ -264,3 +264,34 @@ def test_upsert_prefers_later_modification_and_is_idempotent(spark, sf):
     cols = [c for c in merged.columns if c != "loaded_at"]
     assert again.select(*cols).exceptAll(merged.select(*cols)).count() == 0
     assert merged.select(*cols).exceptAll(again.select(*cols)).count() == 0
+
+
+def test_sector_lift_matches_a_brute_force_count(spark):
+    from catalogflow.operators.tags import sector_lift
+
+    # made-up rows: blank and null sectors, padded sectors, repeated and padded tags, tied lifts
+    rows = [
+        ("Water", "rain|rain| dam "), (" Water ", "dam|river"), ("Water", "river"), ("Water", None),
+        ("Roads", "bus|dam"), ("Roads", "bus"), ("Roads", "rain||bus"), ("", "rain"), ("  ", "dam"),
+        (None, "river"), ("Health", "clinic|dam"), ("Health", "clinic|rain"), ("Health", "beds"),
+    ]
+    df = spark.createDataFrame(rows, "sector string, tags string")
+    got = [tuple(r) for r in sector_lift(df, k=2, min_datasets=2).collect()]
+
+    kept = [(s.strip(), {t.strip() for t in (tags or "").split("|") if t.strip()})
+            for s, tags in rows if s is not None and s.strip()]
+    total = len(kept)
+    expected = []
+    for sector in {s for s, _ in kept}:
+        mine = [t for s, t in kept if s == sector]
+        scored = []
+        for tag in set().union(*mine):
+            n = sum(tag in t for t in mine)
+            n_tag = sum(tag in t for _, t in kept)
+            if n >= 2:
+                scored.append((sector, tag, n, len(mine), n_tag, n * total / (len(mine) * n_tag)))
+        scored.sort(key=lambda r: (-r[5], -r[2], r[1]))
+        expected += [(*r, i + 1) for i, r in enumerate(scored[:2])]
+    assert sorted(got) == sorted(expected)
+    assert {(r[0], r[1]) for r in got} == {("Water", "dam"), ("Water", "river"), ("Roads", "bus"),
+                                            ("Health", "clinic")}
