@@ -17,6 +17,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def _progress(spark: SparkSession, state_dir: str) -> DataFrame:
     path = f"{state_dir}/progress"
     try:
         return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
-    except Exception:  # no progress yet: the folder does not exist
+    except AnalysisException:  # no progress yet: the folder does not exist
         return spark.createDataFrame([], PROGRESS_SCHEMA)
 
 

@@ -50,7 +50,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         sc = spark.sparkContext
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
-    except Exception:
+    except Exception:  # a Connect session has no SparkContext; checkpoints are its server's
         pass
     return root
 
