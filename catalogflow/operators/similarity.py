@@ -4,7 +4,8 @@ Two word sets A and B with Jaccard(A, B) >= t must share at least one of the
 first ``|A| - ceil(t * |A|) + 1`` words of A when every set lists its words in
 one global order (rarest first).  Each distinct word set therefore emits only
 its prefix words; sets meeting on a prefix word become candidates, pass a
-length filter and are verified with the exact Jaccard value.  No candidate is
+length filter and a positional filter and are verified with the exact
+Jaccard value.  No candidate is
 dropped without that exact test, and rare-first ordering keeps the per-word
 candidate groups small.  Titles with identical word sets are grouped first,
 so the join runs over distinct sets.
@@ -44,17 +45,28 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
         tokens.join(freq, "w")
         .withColumn("k", F.row_number().over(order))
         .where(F.col("k") <= prefix_len)
-        .select("w", "set_key", "n", "words")
+        .select("w", "set_key", "n", "k", "words")
     )
-    a = prefixes.select("w", F.col("set_key").alias("key_a"), F.col("n").alias("n_a"), F.col("words").alias("wa"))
-    b = prefixes.select("w", F.col("set_key").alias("key_b"), F.col("n").alias("n_b"), F.col("words").alias("wb"))
+    a = prefixes.select("w", F.col("set_key").alias("key_a"), F.col("n").alias("n_a"), F.col("k").alias("k_a"),
+                        F.col("words").alias("wa"))
+    b = prefixes.select("w", F.col("set_key").alias("key_b"), F.col("n").alias("n_b"), F.col("k").alias("k_b"),
+                        F.col("words").alias("wb"))
     inter = F.size(F.array_intersect("wa", "wb"))
     jaccard = inter / (F.col("n_a") + F.col("n_b") - inter)
+    # Positional bound: at the first word two sets share, their overlap is at
+    # most 1 + the fewer words either has left, and Jaccard >= t needs an
+    # overlap of t / (1 + t) * (n_a + n_b).  That first shared word lies in
+    # both prefixes, so a similar pair always keeps at least one candidate;
+    # the slack absorbs floating-point rounding at the boundary.
+    reachable = (F.lit(1) + F.least(F.col("n_a") - F.col("k_a"), F.col("n_b") - F.col("k_b"))) * F.lit(
+        1.0 + threshold
+    ) >= F.lit(threshold) * (F.col("n_a") + F.col("n_b")) - F.lit(1e-9)
     return (
         a.join(b, "w")
         .where(
             (F.col("key_a") < F.col("key_b"))
             & (F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b"))
+            & reachable
         )
         .select("key_a", "key_b", jaccard.alias("similarity"))
         .where(F.col("similarity") >= F.lit(threshold))

@@ -295,3 +295,28 @@ def test_sector_lift_matches_a_brute_force_count(spark):
     assert sorted(got) == sorted(expected)
     assert {(r[0], r[1]) for r in got} == {("Water", "dam"), ("Water", "river"), ("Roads", "bus"),
                                             ("Health", "clinic")}
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.6, 2 / 3, 0.75, 0.8, 0.9, 1.0])
+def test_similar_sets_match_all_pairs(spark, threshold):
+    """The filtered join finds exactly the pairs an all-pairs comparison finds, boundary values included."""
+    import random
+
+    from catalogflow.operators.similarity import similar_sets
+
+    rng = random.Random(int(threshold * 1000))
+    vocab = [f"w{i}" for i in range(9)]
+    sets = {tuple(sorted(rng.sample(vocab, rng.randint(1, 7)))) for _ in range(150)}
+    rows = [("\u0001".join(s), list(s)) for s in sets]
+    df = spark.createDataFrame(rows, "set_key string, words array<string>")
+    got = {(r.key_a, r.key_b): r.similarity for r in similar_sets(df, threshold).collect()}
+    expected = {}
+    for ka, wa in rows:
+        for kb, wb in rows:
+            if ka < kb:
+                inter = len(set(wa) & set(wb))
+                jac = inter / (len(wa) + len(wb) - inter)
+                if jac >= threshold:
+                    expected[(ka, kb)] = jac
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - v) < 1e-12 for k, v in expected.items())
