@@ -8,39 +8,54 @@ from pyspark.sql import functions as F
 from catalogflow.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest vertex around it."""
+    both = links.union(links.select(F.col("parent").alias("child"), F.col("child").alias("parent")))
+    around = both.groupBy(F.col("child").alias("vertex")).agg(F.min("parent").alias("smallest"))
+    return (
+        both.where(F.col("parent") > F.col("child"))
+        .join(around, F.col("child") == F.col("vertex"))
+        .select(F.col("parent").alias("child"), F.least("smallest", "vertex").alias("parent"))
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy(F.col("child").alias("vertex")).agg(F.min("parent").alias("smallest"))
+    return (
+        links.join(smallest, F.col("child") == F.col("vertex"))
+        .where(F.col("parent") != F.col("smallest"))
+        .select(F.col("parent").alias("child"), F.col("smallest").alias("parent"))
+        .union(smallest)
+        .distinct()
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex of ``edges`` (columns src, dst) with the smallest vertex of its component.
 
-    Min-label propagation: each round every vertex takes the smallest label
-    among itself and its neighbours, until no label changes.  A round is one
-    join and one aggregation keyed by vertex.  The label table is checkpointed
-    to the shared checkpoint folder every round, so lineage stays one round
-    long and a lost executor repeats at most one round.  Returns vertex,
-    component.
+    Large-star and small-star steps alternate until no link changes; then every
+    vertex hangs directly on its component's smallest one.  Rounds grow with the
+    logarithm of the longest chain, and there is no limit on them.  Each round is
+    checkpointed to the shared checkpoint folder, so lineage stays one round
+    long.  Returns vertex, component; a vertex without an edge to another one is
+    left out.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = (
-        both.groupBy(F.col("src").alias("vertex"))
-        .agg(F.least(F.min("dst"), F.min("src")).alias("component"))
-        .checkpoint(eager=True)
+    links = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("child"), F.least("src", "dst").alias("parent"))
+        .distinct()
+        .checkpoint()
     )
-    for _ in range(max_iterations):
-        incoming = both.join(labels, both["src"] == labels["vertex"]).groupBy(
-            F.col("dst").alias("vertex")
-        ).agg(F.min("component").alias("cand"))
-        updated = (
-            labels.join(incoming, "vertex", "left")
-            .select(
-                "vertex",
-                F.least("component", F.coalesce("cand", "component")).alias("component"),
-                (F.col("cand") < F.col("component")).alias("_moved"),
-            )
-            .checkpoint(eager=True)
-        )
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
+    state = F.struct(F.count("*"), F.bit_xor(F.xxhash64("child", "parent")), F.bit_xor(F.xxhash64("parent", "child")))
+    before = links.agg(state).first()[0]
+    while before[0]:
+        links = _small_star(_large_star(links)).checkpoint()
+        after = links.agg(state).first()[0]
+        if after == before:
             break
-    return labels
+        before = after
+    roots = links.select(F.col("parent").alias("vertex"), F.col("parent").alias("component")).distinct()
+    return links.select(F.col("child").alias("vertex"), F.col("parent").alias("component")).union(roots)
