@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from catalogflow.llm import tables
 from catalogflow.session import ensure_checkpoint_dir
@@ -63,7 +63,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     stays, so no content is lost.  All rows stay, with all their columns; a text
     may become empty.  A null source counts as one site; null texts and blank
     lines stay as they are; rows equal in doc_id and text are treated alike.  Adds
-    n_lines_removed.
+    n_lines_removed, in place of a column of that name.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     places = _line_places(docs).checkpoint()
@@ -72,27 +72,28 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
         places.join(widespread, "line")
         .where(F.struct("doc", "pos") != F.col("first"))
         .groupBy("doc")
-        .agg(F.collect_set("pos").alias("_gone"))
+        .agg(F.collect_set("pos").alias("gone"))
+    )
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    marked = rows.join(removed, F.xxhash64("row.doc_id", "row.text") == F.col("doc"), "left")
+    text = _without_lines(F.col("row.text"), F.col("gone")).alias("text")
+    others = [c for c in docs.columns if c != "n_lines_removed"]
+    return marked.select(
+        *[text if c == "text" else F.col("row")[c].alias(c) for c in others],
+        F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_removed"),
+    )
+
+
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines at the given places."""
+    return pd.Series(
+        [
+            text if places is None else "\n".join(np.delete(np.array(text.split("\n"), object), places))
+            for text, places in zip(texts, gone)
+        ],
+        dtype=object,
     )
-    keyed = docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
-    marked = keyed.join(removed, keyed["_doc"] == removed["doc"], "left").select(*[docs[c] for c in docs.columns], "_gone")
-    text_at = docs.columns.index("text")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, counts = batch.column("text").to_pylist(), []
-            for row, gone in enumerate(batch.column("_gone").to_pylist()):
-                counts.append(len(gone or ()))
-                if gone:
-                    gone = set(gone)
-                    texts[row] = "\n".join(line for pos, line in enumerate(texts[row].split("\n")) if pos not in gone)
-            columns = batch.columns[:-1]
-            columns[text_at] = pa.array(texts, batch.schema.field("text").type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=names)
-
-    names = [*docs.columns, "n_lines_removed"]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return marked.mapInArrow(cut, f"{schema}, n_lines_removed long")
 
 
 def cleaned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -227,14 +227,13 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     identity = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     kept = classes.groupBy("class_key").agg(F.min(identity).alias("kept"))
     dropped = classes.join(kept, "class_key").where(identity != F.col("kept")).select("doc_id", "text_key").distinct()
-    dropped = tables.sized_side(dropped.checkpoint()).alias("gone")
-    keyed = docs.withColumn("_text_key", F.xxhash64("text")).alias("docs")
-    same = F.col("docs.doc_id").eqNullSafe(F.col("gone.doc_id")) & (F.col("docs._text_key") == F.col("gone.text_key"))
-    left = keyed.join(dropped, same, "left_anti")
-    repeated = classes.groupBy("doc_id", "text_key").count().where("count > 1")
-    if not repeated.isEmpty():
-        left = left.dropDuplicates(["doc_id", "_text_key"])
-    return left.drop("_text_key")
+    dropped = tables.sized_side(dropped.checkpoint())
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).withColumn("key", F.xxhash64("row.text"))
+    same = F.col("row.doc_id").eqNullSafe(dropped["doc_id"]) & (F.col("key") == dropped["text_key"])
+    left = rows.join(dropped, same, "left_anti")
+    if not classes.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
+        left = left.withColumn("id", F.col("row.doc_id")).dropDuplicates(["id", "key"])
+    return left.select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: The statistics that are compared: logarithms, so that their spread is even.
 MEASURES = ("word_length", "symbols", "dup_lines", "repeats")
-#: Variance that each measure has at least; most texts have no symbol or repeated line at all.
-LEAST_VARIANCE = (0.01, 0.1, 0.1, 0.1)
+#: Variance that each measure has at least, since most texts have no symbol and repeat nothing.  Repeats below
+#: the base rule's bound are ordinary, so alone they never make an outlier.
+LEAST_VARIANCE = (0.01, 0.1, 1.5, 1.5)
 #: Share of a group's texts that its estimate rests on, and what brings their covariance to that of all (four normal measures).
 CORE, CONSISTENCY = 0.75, 1.49
 #: Squared distance that one in 10,000 texts with four normal measures exceeds.
