@@ -43,8 +43,6 @@ TAG_SEP = "|"
 # Text that a null keyword element becomes when tags are joined.
 NULL_KEYWORD_TEXT = "None"
 
-# Records requested per page by the collector.
-PAGE_SIZE = 50
 
 # Default collection stop rules: stop once this many matches were kept, or
 # once the last jurisdiction of a page sorts after this bound.

@@ -108,7 +108,7 @@ def keyword_list(v: Column) -> Column:
     """A raw keywords value as a text array for tag joining.
 
     A list gives the text of each element (a JSON null element stays null and
-    later reads ``None``); a string gives its characters; ``false``, ``0`` and
+    later reads ``None``); a string gives its characters, an object its keys; ``false``, ``0`` and
     a JSON null give null (no tags); any other scalar gives its JSON text as the
     only element.
     """
@@ -118,10 +118,12 @@ def keyword_list(v: Column) -> Column:
     as_texts = F.transform(arr, lambda e: variant_text(e))
     chars = F.filter(F.split(s, "", -1), lambda c: c != F.lit(""))
     scalar = F.array(variant_text(v))
+    names = F.json_object_keys(F.to_json(v))
     falsy = is_falsy_scalar(v)
     return (
         F.when(arr.isNotNull(), as_texts)
         .when(kind == F.lit("string"), chars)
+        .when(kind == F.lit("object"), names)
         .when(kind.isin("absent", "null") | falsy, F.lit(None).cast("array<string>"))
         .otherwise(scalar)
     )

@@ -14,7 +14,7 @@ def approx_distinct_per(table: DataFrame, key: str, value: str, rsd: float = 0.0
     """HyperLogLog++ estimate of distinct non-null ``value`` per non-null ``key``.
 
     With ``rsd=0.01`` the standard error is 1%, so the 5% bound holds at five
-    standard errors; small counts use the sketch's exact sparse mode.  The
+    standard errors.  The
     sketches merge map-side, so a hot key costs no more than any other.
     """
     return (
@@ -38,12 +38,8 @@ def frequent_items(items: DataFrame, column: str, k: int = 20) -> DataFrame:
 def age_quantiles(
     table: DataFrame, as_of: dt.date, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10_000
 ) -> DataFrame:
-    """Approximate quantiles of days since ``metadata_modified`` (rank error 1/accuracy)."""
+    """Approximate quantiles of days since ``metadata_modified`` (rank error 1/accuracy); null without any date."""
     age = F.datediff(F.lit(as_of), F.col("metadata_modified"))
-    sketch = table.where(F.col("metadata_modified").isNotNull()).agg(
-        F.percentile_approx(age, list(quantiles), accuracy).alias("qs")
-    )
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    return sketch.select(F.explode(F.arrays_zip(qs.alias("q"), F.col("qs").alias("age"))).alias("z")).select(
-        F.col("z.q").alias("q"), F.col("z.age").cast("double").alias("age_days")
-    )
+    sketch = table.agg(F.percentile_approx(age, list(quantiles), accuracy).alias("ages"))
+    asked = F.posexplode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("i", "q")
+    return sketch.select("ages", asked).select("q", F.get("ages", F.col("i")).cast("double").alias("age_days"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogflow.session import ensure_checkpoint_dir
 from catalogflow.functions.dates import year_of
 from catalogflow.functions.text import clean_tag_pieces, na_to_null, split_tags, strip_ws
 from catalogflow.operators.ordering import top_k
@@ -126,7 +127,8 @@ def analyze(view: DataFrame, group_by: list[str] | None = None) -> DataFrame:
     """
     if group_by:
         return _analyze_grouped(view, list(group_by))
-    counts = insight_counts(view)
+    ensure_checkpoint_dir(view.sparkSession)
+    counts = insight_counts(view).checkpoint()  # so that the filters below never reach the catalog's scan
     parts = []
     for insight, k in INSIGHT_LIMITS.items():
         part = counts.where(F.col("insight") == insight)
@@ -144,7 +146,8 @@ def analyze(view: DataFrame, group_by: list[str] | None = None) -> DataFrame:
 
 
 def _analyze_grouped(view: DataFrame, keys: list[str]) -> DataFrame:
-    counts = insight_counts(view, keys)
+    ensure_checkpoint_dir(view.sparkSession)
+    counts = insight_counts(view, keys).checkpoint()
     ranked = Window.partitionBy(*keys, "insight").orderBy(F.col("value").desc(), F.col("label").asc())
     by_year = Window.partitionBy(*keys, "insight").orderBy("ord")
     cols = [*keys, "insight", "label", "value", "rank"]

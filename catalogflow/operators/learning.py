@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StopWordsRemover
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -72,42 +72,39 @@ def predict_sectors(model: PipelineModel, table: DataFrame) -> DataFrame:
     )
 
 
-def description_topics(table: DataFrame, k: int = 8, vocab_size: int = 5000, max_iter: int = 20,
+def description_topics(table: DataFrame, k: int = 8, num_features: int = 1 << 15, max_iter: int = 20,
                        seed: int = 7, top_terms: int = 5) -> DataFrame:
     """LDA topics of descriptions: dataset_id, topic (0..k-1), weight and the topic's top terms.
 
-    The vocabulary is capped at ``vocab_size`` terms (the model's size, not
-    the data's); every dataset is labelled.
+    All words are hashed, so none is left out and the model's size does not grow
+    with the data; a term is the most frequent word behind its hash.  Every
+    iteration reads all descriptions.  A description without words has no topic.
     """
-    docs = table.select("dataset_id", F.coalesce("description", F.lit("")).alias("text"))
-    prep = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, toLowercase=True),
-        StopWordsRemover(inputCol="tokens", outputCol="words"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0),
-    ]).fit(docs)
-    vectors = prep.transform(docs)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(vectors)
-    vocab = prep.stages[-1].vocabulary
-    terms = lda.describeTopics(top_terms).select("topic", "termIndices")
-    spark = table.sparkSession
-    # the vocabulary is bounded by vocab_size, so it is a small lookup table
-    vocab_df = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
-    topic_terms = (
-        terms.select("topic", F.posexplode("termIndices").alias("rank", "idx"))
-        .join(F.broadcast(vocab_df), "idx")
+    tokenizer, remover, hashing = _features(num_features)
+    texts = table.select("dataset_id", F.coalesce("description", F.lit("")).alias("text"))
+    vectors = hashing.transform(remover.transform(tokenizer.transform(texts)))
+    some = vectors.where(F.size("words") > 0)
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features").fit(some)
+    top = lda.describeTopics(top_terms).select("topic", F.posexplode("termIndices").alias("rank", "idx"))
+    counts = some.select(F.explode("words").alias("word")).groupBy("word").count()
+    # the text of a vector with one entry is (size,[index],[value])
+    hashed = hashing.transform(counts.withColumn("words", F.array("word")))
+    index = F.regexp_extract(F.col("features").cast("string"), r"\[(\d+)\]", 1).cast("int")
+    terms = (
+        hashed.withColumn("idx", index)
+        .join(F.broadcast(top), "idx")
+        .groupBy("topic", "rank")
+        .agg(F.max_by("word", F.struct("count", "word")).alias("term"))
         .groupBy("topic")
-        .agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("t"))
-        .select("topic", F.transform("t", lambda x: x["term"]).alias("topic_terms"))
+        .agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda x: x["term"]).alias("topic_terms"))
     )
-    dist = vector_to_array(F.col("topicDistribution"))
+    chances = vector_to_array("topicDistribution")
     labelled = lda.transform(vectors).select(
         "dataset_id",
-        F.array_position(dist, F.array_max(dist)).cast("int").alias("_pos"),
-        F.array_max(dist).alias("weight"),
-    ).select("dataset_id", (F.col("_pos") - 1).alias("topic"), "weight")
-    return labelled.join(F.broadcast(topic_terms), "topic", "left").select(
-        "dataset_id", "topic", "weight", "topic_terms"
+        F.when(F.size("words") > 0, F.array_position(chances, F.array_max(chances)).cast("int") - 1).alias("topic"),
+        F.when(F.size("words") > 0, F.array_max(chances)).alias("weight"),
     )
+    return labelled.join(F.broadcast(terms), "topic", "left").select("dataset_id", "topic", "weight", "topic_terms")
 
 
 def _set_links(words: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:

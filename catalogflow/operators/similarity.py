@@ -40,7 +40,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     freq = distinct.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("f"))
     tokens = distinct.select("set_key", "words", F.size("words").alias("n"), F.explode("words").alias("w"))
     order = Window.partitionBy("set_key").orderBy("f", "w")
-    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold)).cast("int") + 1
+    prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)).cast("int") + 1
     prefixes = (
         tokens.join(freq, "w")
         .withColumn("k", F.row_number().over(order))

@@ -21,7 +21,7 @@ from catalogflow.functions.text import join_keywords, na_to_null, strip_ws
 from catalogflow.operators import insights as ins
 from catalogflow.operators import records as rec
 from catalogflow.operators.ordering import top_k as ranked_top_k
-from catalogflow.session import new_run_dir
+from catalogflow.session import fresh_dir, new_run_dir
 from catalogflow.sources import tables
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def catalog_with_order(
     """
     matched = rec.jurisdiction_filter(landed, jurisdiction)
     flat = rec.flatten_landed(matched, base_url)
-    return rec.apply_chain(flat, rec.cleaning_steps(ORDER))
+    return rec.keep_first(rec.cleaned(flat), ORDER)
 
 
 def build_catalog(landed: DataFrame, jurisdiction: str = DEFAULT_JURISDICTION, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -61,7 +61,7 @@ def _catalog(spark: SparkSession, tables_dir: str, **params) -> DataFrame:
 
 
 def write_catalog(catalog: DataFrame, path: str, source: DataFrame | None = None) -> bool:
-    """Write the catalog as Parquet, replacing an earlier one; an empty catalog is not written.
+    """Write the catalog as Parquet to a new folder; an empty catalog is not written.
 
     ``source`` (the matching records before deduplication) is checked for
     emptiness instead of the catalog when given: the check then stops at the
@@ -71,7 +71,7 @@ def write_catalog(catalog: DataFrame, path: str, source: DataFrame | None = None
     if probe.isEmpty():
         log.warning("No records to consolidate; nothing written to %s", path)
         return False
-    catalog.write.mode("overwrite").parquet(path)
+    catalog.write.parquet(path)
     return True
 
 
@@ -88,13 +88,13 @@ def consolidate_catalog(
 ) -> DataFrame:
     """Landed records to the cleaned catalog: filter, flatten, dates, strip, fill, keep first.
 
-    Writes the catalog (replacing the previous one) and logs rows loaded,
+    Writes the catalog to a new folder and logs rows loaded,
     duplicates removed and rows saved.  Empty input writes nothing and gives
     an empty catalog.
     """
     landed = _landed(spark, tables_dir)
     catalog = build_catalog(landed, jurisdiction, base_url)
-    path = output_dir or new_run_dir(spark, "catalog")
+    path = fresh_dir(output_dir) if output_dir else new_run_dir(spark, "catalog")
     if not write_catalog(catalog, path, rec.jurisdiction_filter(landed, jurisdiction)):
         return empty_catalog(spark)
     written = spark.read.parquet(path)
@@ -143,7 +143,7 @@ def analyze_catalog(
     from one aggregation; each insight is written as its own small table
     (a folder per insight).
     """
-    path = output_dir or new_run_dir(spark, "analysis")
+    path = fresh_dir(output_dir) if output_dir else new_run_dir(spark, "analysis")
     landed = _landed(spark, tables_dir)
     catalog = build_catalog(landed, jurisdiction, base_url)
     if not write_catalog(catalog, f"{path}/catalog", rec.jurisdiction_filter(landed, jurisdiction)):
@@ -154,7 +154,7 @@ def analyze_catalog(
 
 def write_insights(insights: DataFrame, path: str) -> DataFrame:
     """Write each insight as a small table (one folder per insight) and read them back."""
-    insights.write.mode("overwrite").partitionBy("insight").parquet(path)
+    insights.write.partitionBy("insight").parquet(path)
     return insights.sparkSession.read.parquet(path).select(
         "insight", "label", "value", F.col("rank").cast("int").alias("rank")
     )
@@ -226,7 +226,7 @@ def _distinct_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def jurisdiction_filter(spark: SparkSession, tables_dir: str,
                         jurisdiction: str = DEFAULT_JURISDICTION) -> DataFrame:
     """Landed records naming the jurisdiction exactly, with their raw first id."""
-    matched = rec.jurisdiction_filter(_distinct_landed(spark, tables_dir), jurisdiction)
+    matched = rec.jurisdiction_filter(_landed(spark, tables_dir), jurisdiction).dropDuplicates(ORDER)
     return matched.select(*ORDER, first_element(F.col("uuid")).alias("dataset_raw"))
 
 

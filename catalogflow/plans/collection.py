@@ -23,7 +23,7 @@ from catalogflow.operators import collection as coll
 from catalogflow.operators import crawl
 from catalogflow.operators.ordering import with_sequence
 from catalogflow.operators.validation import page_rejection_reason, record_problems
-from catalogflow.session import new_run_dir
+from catalogflow.session import ensure_checkpoint_dir, fresh_dir, new_run_dir
 from catalogflow.sources import matched as matched_sink
 from catalogflow.sources import pages as page_files
 from catalogflow.sources import tables
@@ -99,8 +99,8 @@ def record_validation_report(spark: SparkSession, tables_dir: str, output_dir: s
     report = recs.select(*PAGE_KEYS, "pos", record_problems(F.col("rec")).alias("problems")).where(
         F.size("problems") > 0
     )
-    path = output_dir or new_run_dir(spark, "record_validation")
-    report.write.mode("overwrite").parquet(path)
+    path = f"{fresh_dir(output_dir) if output_dir else new_run_dir(spark, 'collect')}/record_validation"
+    report.write.parquet(path)
     schema = "crawl_id bigint, page_no int, pos int, problems array<string>"
     return spark.read.schema(schema).parquet(path)
 
@@ -119,8 +119,8 @@ def skip_bad_pages(
         page_rejection_reason(rows, jurisdiction).alias("reason"),
         F.to_json(rows).alias("content"),
     ).where(F.col("reason").isNotNull())
-    path = output_dir or new_run_dir(spark, "quarantine")
-    bad.write.mode("overwrite").partitionBy("crawl_id").parquet(path)
+    path = fresh_dir(output_dir) if output_dir else new_run_dir(spark, "quarantine")
+    bad.write.partitionBy("crawl_id").parquet(path)
     schema = "page_no int, reason string, content string, crawl_id bigint"
     return spark.read.schema(schema).parquet(path).select("crawl_id", "page_no", "reason")
 
@@ -147,7 +147,8 @@ def collection_cutoff(
     bound: str | None = DEFAULT_BOUND,
 ) -> DataFrame:
     """For each run, the last kept page, pages and matches kept, and why collection stops."""
-    s = _summaries(_used(spark, tables_dir), jurisdiction, bound)
+    ensure_checkpoint_dir(spark)
+    s = _summaries(_used(spark, tables_dir), jurisdiction, bound).checkpoint()
     return coll.collection_cutoff(s, target, use_bound=bound is not None)
 
 
@@ -159,7 +160,8 @@ def collection_progress(
     bound: str | None = DEFAULT_BOUND,
 ) -> DataFrame:
     """Per kept page: matches, running total over the run and the page's last jurisdiction."""
-    s = _summaries(_used(spark, tables_dir), jurisdiction, bound)
+    ensure_checkpoint_dir(spark)
+    s = _summaries(_used(spark, tables_dir), jurisdiction, bound).checkpoint()
     cut = coll.collection_cutoff(s, target, use_bound=bound is not None)
     return coll.collection_progress(coll.kept_page_keys(cut, s))
 
@@ -167,6 +169,22 @@ def collection_progress(
 # ------------------------------------------------------------- collection
 
 
+def kept_pages(responses: DataFrame, jurisdiction: str, target: int | None, bound: str | None) -> DataFrame:
+    """The non-empty pages that each run keeps, with their records and the response used.
+
+    The stop rules run on one small row per page.  Only their outcome, the keys of
+    the kept pages, meets the page bodies, which stay where the choice of the
+    used response put them.
+    """
+    ensure_checkpoint_dir(responses.sparkSession)
+    used = resolve_pages(responses, keep_doc=True, keep_body=False)
+    summaries = _summaries(used, jurisdiction, bound).checkpoint()
+    cut = coll.collection_cutoff(summaries, target, use_bound=bound is not None)
+    keys = coll.kept_page_keys(cut, summaries.select(*PAGE_KEYS)).checkpoint()
+    rows = page_rows(F.col("doc"))
+    return used.join(keys, PAGE_KEYS, "left_semi").select(*PAGE_KEYS, "attempt", "fetched_at", rows.alias("rows")).where(F.size("rows") > 0)
+
+
 def collect(
     responses: DataFrame,
     output_dir: str,
@@ -176,26 +194,19 @@ def collect(
 ) -> dict[str, str]:
     """Replay collection over recorded responses: land kept pages, write matched records.
 
-    Returns the folders written: ``pages`` (one JSON array file per kept page
-    in each run's folder) and ``matched`` (every matching record, in order).
-    The used responses are parsed once and kept for the three passes that
-    read them (stop rules, landing, matching).
+    Every call writes to a folder of its own below ``output_dir``, so nothing of
+    an earlier, longer run is read again.  Returns the folders written: ``pages``
+    (one JSON array file per kept page in each run's folder) and ``matched``
+    (every matching record, in order).
     """
-    used = resolve_pages(responses, keep_doc=True, keep_body=False).persist(StorageLevel.MEMORY_AND_DISK)
-    # one small row per page, read by several steps of the stop rules
-    summaries = _summaries(used, jurisdiction, bound).persist(StorageLevel.MEMORY_AND_DISK)
+    root = fresh_dir(output_dir)
+    contents = page_files.page_contents(kept_pages(responses, jurisdiction, target, bound)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cut = coll.collection_cutoff(summaries, target, use_bound=bound is not None)
-        kept = coll.kept_page_keys(cut, used.where(F.col("succeeded")))
-        pages_path = f"{output_dir}/pages"
-        page_files.land_pages(kept.select(*PAGE_KEYS, page_rows(F.col("doc")).alias("rows")), pages_path)
-        landed = page_files.read_landed_pages(used.sparkSession, pages_path)
-        matched_path = f"{output_dir}/matched"
-        matched_sink.write_matched(matching_records(landed, jurisdiction), matched_path)
+        page_files.land_pages(contents, f"{root}/pages")
+        matched_sink.write_matched(matching_records(contents, jurisdiction), f"{root}/matched")
     finally:
-        summaries.unpersist()
-        used.unpersist()
-    return {"pages": pages_path, "matched": matched_path}
+        contents.unpersist()
+    return {"root": root, "pages": f"{root}/pages", "matched": f"{root}/matched"}
 
 
 def collect_records(

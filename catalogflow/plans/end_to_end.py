@@ -47,13 +47,13 @@ def consolidate_landed(
     )
     if quarantine_path is not None:
         bad = pages.where(F.col("reason").isNotNull()).select("crawl_id", "page_no", "file_name", "reason", "content")
-        bad.write.mode("overwrite").partitionBy("crawl_id").parquet(quarantine_path)
+        bad.write.partitionBy("crawl_id").parquet(quarantine_path)
     good = pages.where(F.col("reason").isNull()).select(
         "crawl_id", "page_no", F.posexplode("rows").alias("pos", "rec")
     )
     matched = good.where(rec.raw_matches(jurisdiction))
     flat = rec.flatten_raw(matched, base_url, keys=("crawl_id", "page_no", "pos"))
-    catalog = rec.apply_chain(flat, rec.cleaning_steps(RUN_ORDER, group_by=["crawl_id"]))
+    catalog = rec.keep_first(rec.cleaned(flat), RUN_ORDER, group_by=["crawl_id"])
     return catalog.select("crawl_id", *rec.CATALOG_COLUMNS)
 
 
@@ -69,14 +69,14 @@ def run_all(
     spark = responses.sparkSession
     out = collect(responses, output_dir, jurisdiction, target, bound)
     landed = page_files.read_landed_pages(spark, out["pages"])
-    quarantine = f"{output_dir}/quarantine"
+    quarantine = f"{out['root']}/quarantine"
     catalog = consolidate_landed(landed, jurisdiction, base_url, quarantine)
-    catalog_path = f"{output_dir}/catalog"
-    catalog.write.mode("overwrite").partitionBy("crawl_id").parquet(catalog_path)
+    catalog_path = f"{out['root']}/catalog"
+    catalog.write.partitionBy("crawl_id").parquet(catalog_path)
     written = spark.read.schema(_catalog_schema()).parquet(catalog_path)
     insights = ins.analyze(ins.analysis_view(written), group_by=["crawl_id"])
-    insights_path = f"{output_dir}/insights"
-    insights.write.mode("overwrite").partitionBy("crawl_id", "insight").parquet(insights_path)
+    insights_path = f"{out['root']}/insights"
+    insights.write.partitionBy("crawl_id", "insight").parquet(insights_path)
     return {**out, "quarantine": quarantine, "catalog": catalog_path, "insights": insights_path}
 
 

@@ -1,47 +1,37 @@
 """Restartable collection: continue where a stopped job left off.
 
-State lives in one folder: landed page files under ``pages/`` and a progress
-table under ``progress/`` recording, per run and page, which response was
-landed.  Each start recomputes the kept pages from all responses present,
-lands only pages that were never landed or whose used response changed (a
-later successful attempt), in waves of page numbers, and appends each wave's
-progress after the wave commits.  Landing overwrites a page's own folder, so
-a job stopped between landing a wave and recording it lands those pages
-again with identical content on the next start and never leaves two copies.
-The result is the matching records of the kept pages read from the landed
-files, which equals a single uninterrupted collection over the same table.
+One table in the state folder holds the landed pages together with the response
+each came from, so a page and the record of its landing are committed as one.
+Each start works out the kept pages from all responses present, appends those
+whose used response was never landed, and returns the matching records of the
+kept pages.  That equals one uninterrupted collection over the same responses.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.constants import DEFAULT_BOUND, DEFAULT_JURISDICTION, DEFAULT_TARGET
-from catalogflow.operators import collection as coll
+from catalogflow.plans.collection import kept_pages
 from catalogflow.plans.collection_records import matching_records
 from catalogflow.session import new_run_dir
-from catalogflow.sources import matched as matched_sink
-from catalogflow.sources import pages as page_files
 from catalogflow.sources import tables
-from catalogflow.sources.responses import page_rows, resolve_pages
-
-log = logging.getLogger(__name__)
+from catalogflow.sources.pages import page_contents
 
-PROGRESS_SCHEMA = "crawl_id bigint, page_no int, attempt int, fetched_at timestamp, wave bigint"
+LANDED_SCHEMA = "crawl_id bigint, page_no int, file_name string, content string, attempt int, fetched_at timestamp"
 IDENTITY = ["crawl_id", "page_no", "attempt", "fetched_at"]
 
 
-def _progress(spark: SparkSession, state_dir: str) -> DataFrame:
-    path = f"{state_dir}/progress"
+def landed_pages(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All pages landed so far, with the response that each came from."""
     try:
-        return spark.read.schema(PROGRESS_SCHEMA).parquet(path)
-    except AnalysisException:  # no progress yet: the folder does not exist
-        return spark.createDataFrame([], PROGRESS_SCHEMA)
+        return spark.read.schema(LANDED_SCHEMA).parquet(f"{state_dir}/landed")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], LANDED_SCHEMA)
 
 
 def resume(
@@ -50,35 +40,15 @@ def resume(
     jurisdiction: str = DEFAULT_JURISDICTION,
     target: int | None = DEFAULT_TARGET,
     bound: str | None = DEFAULT_BOUND,
-    wave_pages: int = 64,
 ) -> DataFrame:
-    """Land what is missing, record progress per wave, return the matching records."""
+    """Land what is missing in one commit and return the matching records of the pages kept now."""
     spark = responses.sparkSession
-    used = resolve_pages(responses, keep_doc=True, keep_body=False).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        summaries = coll.page_summaries(used, jurisdiction, bound)
-        cut = coll.collection_cutoff(summaries, target, use_bound=bound is not None)
-        kept = coll.kept_page_keys(cut, used.where(F.col("succeeded"))).persist(StorageLevel.MEMORY_AND_DISK)
-        done = _progress(spark, state_dir).select(*IDENTITY)
-        todo = kept.join(done, IDENTITY, "left_anti").withColumn(
-            "wave", F.floor((F.col("page_no") - 1) / F.lit(wave_pages)).cast("bigint")
-        )
-        waves = [r["wave"] for r in todo.select("wave").distinct().orderBy("wave").collect()]
-        pages_path = f"{state_dir}/pages"
-        for wave in waves:
-            batch = todo.where(F.col("wave") == wave)
-            page_files.land_pages(batch.select("crawl_id", "page_no", page_rows(F.col("doc")).alias("rows")),
-                                  pages_path)
-            batch.select(*IDENTITY, "wave").write.mode("append").parquet(f"{state_dir}/progress")
-            log.info("Landed wave %d", wave)
-        landed = page_files.read_landed_pages(spark, pages_path)
-        current = landed.join(kept.select("crawl_id", "page_no"), ["crawl_id", "page_no"], "left_semi")
-        matched_path = f"{state_dir}/matched"
-        matched_sink.write_matched(matching_records(current, jurisdiction), matched_path)
-        kept.unpersist()
-    finally:
-        used.unpersist()
-    return matched_sink.read_matched_positions(spark, matched_path)
+    kept = kept_pages(responses, jurisdiction, target, bound)
+    missing = kept.join(landed_pages(spark, state_dir).select(*IDENTITY), IDENTITY, "left_anti")
+    contents = page_contents(missing).join(missing.select(*IDENTITY), ["crawl_id", "page_no"])
+    contents.write.mode("append").parquet(f"{state_dir}/landed")
+    current = landed_pages(spark, state_dir).join(kept.select(*IDENTITY), IDENTITY, "left_semi")
+    return matching_records(current, jurisdiction)
 
 
 def resume_collection(

@@ -72,10 +72,7 @@ def latest_version_catalog(spark: SparkSession, tables_dir: str, jurisdiction: s
     """The catalog keeping each dataset's most recently modified record instead of the first."""
     matched = rec.jurisdiction_filter(_landed(spark, tables_dir), jurisdiction)
     flat = rec.flatten_landed(matched, base_url)
-    steps = rec.cleaning_steps(["page_no", "pos"])[:-1] + [
-        rec.Transformation("keep_latest", lambda d: rec.keep_latest(d, ["page_no", "pos"]))
-    ]
-    return rec.apply_chain(flat, steps).select(*rec.CATALOG_COLUMNS)
+    return rec.keep_latest(rec.cleaned(flat), ["page_no", "pos"]).select(*rec.CATALOG_COLUMNS)
 
 
 # --------------------------------------------------------------- resources
@@ -243,12 +240,3 @@ def raw_page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_sequence(recs, ["page_no", "pos"], "seq").select(
         "page_no", "pos", "seq", "source_file", "dataset_raw"
     )
-
-
-def consolidated_with_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The new catalog with each row's (page_no, pos); used by previews and incremental jobs."""
-    return catalog_with_order(_landed(spark, tables_dir))
-
-
-def write_new_catalog(spark: SparkSession, tables_dir: str, path: str) -> bool:
-    return write_catalog(_new_catalog(spark, tables_dir), path)

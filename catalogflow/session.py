@@ -57,5 +57,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; every run lands in its own folder."""
+    return fresh_dir(f"{work_root(spark)}/{job}")
+
+
+def fresh_dir(root: str) -> str:
+    """A folder below ``root`` that no other run writes to."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{root}/{stamp}-{uuid.uuid4().hex[:8]}"

@@ -31,7 +31,7 @@ READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "tru
 
 def write_catalog_csv(catalog: DataFrame, path: str) -> None:
     """Export the catalog as CSV, replacing the previous export."""
-    catalog.select(*CATALOG_COLUMNS).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    catalog.select(*CATALOG_COLUMNS).write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_catalog_csv_text(spark: SparkSession, path: str) -> DataFrame:

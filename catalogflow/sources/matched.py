@@ -2,8 +2,8 @@
 
 Records are neither flattened nor deduplicated.  Each line is a JSON object
 ``{"seq": n, "page_no": p, "pos": i, "record": {...}}`` with ``seq`` 1-based per run in
-(page_no, pos) order, one folder per run.  Writing replaces the previous
-output of each run written.
+(page_no, pos) order, one folder per run.  Every collection writes to a new
+folder, so a run that no longer matches leaves nothing behind.
 """
 
 from __future__ import annotations
@@ -31,12 +31,7 @@ def write_matched(records: DataFrame, path: str) -> None:
             F.lit(',"record":'), F.col("record"), F.lit("}"),
         ).alias("value"),
     )
-    (
-        lines.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("crawl_id")
-        .text(path)
-    )
+    lines.write.partitionBy("crawl_id").text(path)
 
 
 def read_matched(spark: SparkSession, path: str) -> DataFrame:

@@ -5,9 +5,7 @@ numbers into input partitions; each task requests its pages with
 ``offset``/``limit`` parameters sorted by jurisdiction, retries a failed
 request up to ``max_attempts`` times with a fixed delay, waits ``throttle``
 seconds between pages, and yields one row per attempt in the shape of
-``crawl_responses``.  The transport is pluggable: ``http`` (urllib) or
-``files:<folder>`` (bodies and status sequences stored per offset, for tests
-and replays).
+``crawl_responses``.  A reader with another ``fetch`` requests pages in another way.
 
 ``collect_in_waves`` fetches waves of pages in parallel, appends each wave to a
 responses table (so no page is fetched twice), applies the stop rules to
@@ -19,7 +17,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-import os
 import time
 import urllib.error
 import urllib.parse
@@ -53,44 +50,6 @@ def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str | N
         return 599, str(err)
 
 
-class FileTransport:
-    """Responses stored as ``<offset>.json`` with optional ``<offset>.status`` ("503,200").
-
-    The n-th request for an offset gets the n-th status of its list (the last
-    one repeats); a 200 gets the stored body.  A missing body file is a 404.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-        self.calls: dict[int, int] = {}
-
-    def __call__(self, url: str, params: dict, timeout: float) -> tuple[int, str | None]:
-        offset = int(params["offset"])
-        n = self.calls.get(offset, 0)
-        self.calls[offset] = n + 1
-        body_path = os.path.join(self.folder, f"{offset}.json")
-        status_path = os.path.join(self.folder, f"{offset}.status")
-        if not os.path.exists(body_path):
-            return 404, None
-        statuses = [200]
-        if os.path.exists(status_path):
-            with open(status_path, encoding="utf-8") as f:
-                statuses = [int(s) for s in f.read().split(",") if s.strip()]
-        status = statuses[min(n, len(statuses) - 1)]
-        if status != 200:
-            return status, json.dumps({"error": status})
-        with open(body_path, encoding="utf-8") as f:
-            return 200, f.read()
-
-
-def make_transport(spec: str):
-    if spec == "http":
-        return http_transport
-    if spec.startswith("files:"):
-        return FileTransport(spec[len("files:"):])
-    raise ValueError(f"unknown transport {spec!r}")
-
-
 def usable(status: int, body: str | None) -> bool:
     if status != 200 or body is None:
         return False
@@ -101,6 +60,8 @@ def usable(status: int, body: str | None) -> bool:
 
 
 class CatalogPagesReader(DataSourceReader):
+    fetch = staticmethod(http_transport)
+
     def __init__(self, options: dict):
         self.url = options.get("url", "")
         self.crawl_id = int(options.get("crawl_id", "0"))
@@ -114,7 +75,6 @@ class CatalogPagesReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "30"))
         self.sort_field = options.get("sort_field", "field_asset_jurisdiction:name")
         self.on_exhausted = options.get("on_exhausted", "record")
-        self.transport = options.get("transport", "http")
 
     def partitions(self):
         last = self.first_page + self.pages - 1
@@ -122,12 +82,11 @@ class CatalogPagesReader(DataSourceReader):
         return [PageRange(p, min(p + step - 1, last)) for p in range(self.first_page, last + 1, step)]
 
     def read(self, partition: PageRange):
-        fetch = make_transport(self.transport)
         for page in range(partition.first_page, partition.last_page + 1):
             offset = (page - 1) * self.page_size
             params = {"offset": offset, "limit": self.page_size, f"sort[{self.sort_field}]": "asc"}
             for attempt in range(1, self.max_attempts + 1):
-                status, body = fetch(self.url, params, self.timeout)
+                status, body = self.fetch(self.url, params, self.timeout)
                 fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
                 yield (self.crawl_id, page, offset, self.page_size, attempt, fetched, status, body)
                 if usable(status, body):
@@ -154,14 +113,12 @@ class CatalogPagesSource(DataSource):
         return CatalogPagesReader(self.options)
 
 
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(CatalogPagesSource)
-
-
-def fetch_pages(spark: SparkSession, first_page: int, pages: int, **options) -> DataFrame:
+def fetch_pages(
+    spark: SparkSession, first_page: int, pages: int, source: type[DataSource] = CatalogPagesSource, **options
+) -> DataFrame:
     """Request ``pages`` pages starting at ``first_page`` (options as in the reader)."""
-    register(spark)
-    reader = spark.read.format("catalog_pages").option("first_page", first_page).option("pages", pages)
+    spark.dataSource.register(source)
+    reader = spark.read.format(source.name()).option("first_page", first_page).option("pages", pages)
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
@@ -171,7 +128,6 @@ def collect_in_waves(
     spark: SparkSession,
     output_dir: str,
     wave_pages: int = 16,
-    max_pages: int = 100_000,
     jurisdiction: str | None = None,
     target: int | None = 100,
     bound: str | None = "U",
@@ -181,7 +137,8 @@ def collect_in_waves(
 
     Each wave is appended to ``<output_dir>/responses`` before the stop rules
     run, so later steps never fetch again; ``wave_pages`` bounds the number of
-    requests in flight (and so the load on the endpoint).
+    requests in flight (and so the load on the endpoint).  A catalog ends with an
+    empty or missing page, so there is no limit on the number of pages.
     """
     from catalogflow.constants import DEFAULT_JURISDICTION
     from catalogflow.operators import collection as coll
@@ -191,18 +148,17 @@ def collect_in_waves(
     jurisdiction = jurisdiction or DEFAULT_JURISDICTION
     responses_path = f"{output_dir}/responses"
     first = 1
-    while first <= max_pages:
-        count = min(wave_pages, max_pages - first + 1)
-        wave = fetch_pages(spark, first, count, pages_per_partition=1, **options)
+    while True:
+        wave = fetch_pages(spark, first, wave_pages, pages_per_partition=1, **options)
         wave.write.mode("append").parquet(responses_path)
         fetched = spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
         summaries = coll.page_summaries(resolve_pages(fetched), jurisdiction, bound)
         cut = coll.collection_cutoff(summaries, target, use_bound=bound is not None).first()
-        last_fetched = first + count - 1
+        last_fetched = first + wave_pages - 1
         stopped = cut["reason"] != "end" or (cut["last_page"] or 0) < last_fetched
         if stopped:
             break
-        first += count
+        first += wave_pages
     fetched = spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
     out = collect(fetched, output_dir, jurisdiction, target, bound)
     return {**out, "responses": responses_path}

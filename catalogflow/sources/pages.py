@@ -1,14 +1,17 @@
-"""Landed page files: one UTF-8 JSON array per kept page, in the run's own folder.
+"""Landed page files: one UTF-8 JSON array file per kept page, in the run's own folder.
 
-Layout: ``<root>/crawl_id=<run>/file_name=page_NNN.json/part-*.txt``.  Each
-page is one row holding its whole array, so each page folder holds one file
-with one line.  Spark picks part-file names itself, so the page's file name
-is the folder name; readers take it from the path.  Writing uses dynamic
-partition overwrite, so landing a page again replaces only that page.
+Layout: ``<root>/crawl_id=<run>/page_NNN.json``.  Tasks write the files
+themselves: each goes to a temporary name first and is then renamed, so readers
+never see half a page, and a repeated task or a later landing replaces the file.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,36 +20,39 @@ from catalogflow.functions.paging import page_file_name
 PAGE_FILE_PATTERN = r"page_(\d+)\.json"
 
 
-def land_pages(pages: DataFrame, path: str, rows_col: str = "rows") -> None:
-    """Write each page's records (``array<variant>``), unfiltered, as one JSON array.
+def page_contents(pages: DataFrame, rows_col: str = "rows") -> DataFrame:
+    """crawl_id, page_no, file_name and content (the JSON array text) of pages with an ``array<variant>``."""
+    return pages.select(
+        "crawl_id", "page_no", page_file_name(F.col("page_no")).alias("file_name"), F.to_json(F.col(rows_col)).alias("content")
+    )
+
 
-    ``pages`` has crawl_id, page_no and the records; empty pages are skipped.
-    Non-ASCII text is written as is.
+def land_pages(contents: DataFrame, path: str) -> None:
+    """Write each page of ``contents`` to its own file, in parallel.
+
+    ``path`` is a folder or an address that pyarrow's file systems reach from every task.
     """
-    out = pages.where(F.size(F.col(rows_col)) > 0).select(
-        "crawl_id",
-        page_file_name(F.col("page_no")).alias("file_name"),
-        F.to_json(F.col(rows_col)).alias("value"),
-    )
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "none")
-        .partitionBy("crawl_id", "file_name")
-        .text(path)
-    )
+    target = path if "://" in path else path.removeprefix("file:")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(target)
+        for batch in batches:
+            for page in batch.to_pylist():
+                folder = f"{root}/crawl_id={page['crawl_id']}"
+                store.create_dir(folder, recursive=True)
+                partial = f"{folder}/.{page['file_name']}.{uuid.uuid4().hex}"
+                with store.open_output_stream(partial) as out:
+                    out.write(page["content"].encode())
+                store.move(partial, f"{folder}/{page['file_name']}")
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], names=["landed"])
+
+    contents.mapInArrow(write, "landed long").agg(F.sum("landed")).collect()
 
 
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
     """Landed page files back as crawl_id, page_no, file_name, content (the JSON array text)."""
-    raw = (
-        spark.read.schema("value string, crawl_id bigint, file_name string")
-        .option("wholetext", "true")
-        .text(path)
-    )
+    raw = spark.read.schema("value string, crawl_id bigint").option("wholetext", "true").text(path)
+    name = F.col("_metadata.file_name")
     return raw.select(
-        "crawl_id",
-        F.regexp_extract("file_name", PAGE_FILE_PATTERN, 1).cast("int").alias("page_no"),
-        "file_name",
-        F.regexp_replace(F.col("value"), r"\n$", "").alias("content"),
+        "crawl_id", F.regexp_extract(name, PAGE_FILE_PATTERN, 1).cast("int").alias("page_no"), name.alias("file_name"), F.col("value").alias("content")
     )

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from catalogflow.functions.fields import as_array
 
-MAX_ATTEMPTS = 5
-
 PAGE_KEYS = ["crawl_id", "page_no"]
 
 
@@ -30,7 +28,12 @@ def parsed_object(body: Column) -> Column:
 
 
 def usable_attempts(responses: DataFrame) -> DataFrame:
-    """Every response row with ``doc`` (the parsed body) and ``usable``."""
+    """Every response row with ``doc`` (the parsed body) and ``usable``.
+
+    An object that repeats a key is valid and the key's last value counts.  The
+    session setting for that stays on, since plans read it when they run.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = F.when(F.col("http_status") == 200, parsed_object(F.col("body")))
     return responses.withColumn("doc", doc).withColumn("usable", F.col("doc").isNotNull())
 

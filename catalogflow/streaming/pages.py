@@ -67,8 +67,10 @@ def land(responses_stream: DataFrame, state_dir: str) -> KeyedLog:
         spark = batch.sparkSession
         merged = merge_batch(batch, table.read(spark, before_batch=batch_id)).persist()
         changed = merged.where(F.col("doc").isNotNull())
-        page_files.land_pages(changed.select(*PAGE_KEYS, page_rows(F.col("doc")).alias("rows")),
-                              f"{state_dir}/pages")
+        # a page whose new response has no records lands as an empty array, in place of the earlier file
+        rows = F.coalesce(page_rows(F.col("doc")), F.array().cast("array<variant>"))
+        contents = page_files.page_contents(changed.select(*PAGE_KEYS, rows.alias("rows")))
+        page_files.land_pages(contents, f"{state_dir}/pages")
         table.write(merged, batch_id)
         merged.unpersist()
 

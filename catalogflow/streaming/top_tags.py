@@ -29,7 +29,7 @@ def _candidates(batch: DataFrame, jurisdiction: str, base_url: str) -> DataFrame
                                                         "organization", "sector", "formats", "num_resources",
                                                         "metadata_created", "metadata_modified",
                                                         "description", "source_url")
-    cleaned = rec.apply_chain(flat, rec.cleaning_steps(["page_no", "pos"])[:-1])
+    cleaned = rec.cleaned(flat)
     keyed = cleaned.withColumn("id_key", F.coalesce(F.col("dataset_id"), F.lit(NULL_ID_KEY)))
     return rec.keep_first(keyed, ["page_no", "pos"], id_col="id_key").select("id_key", "page_no", "pos", "tags")
 

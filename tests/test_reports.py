@@ -52,7 +52,8 @@ def _problems(rec):
             out.append(f"{key}:empty")
 
     def valid(key):
-        v = ref.first(rec.get(key))
+        listed = rec.get(key) if isinstance(rec.get(key), list) else [rec.get(key)]
+        v = next(iter(listed), None)
         ok = isinstance(v, int) and not isinstance(v, bool) and abs(v) <= 9223372036.854775807
         return v, ok
 
@@ -132,7 +133,8 @@ def test_union_pages_and_first_values(spark, scale):
             continue
         g = firsts[(run, page, pos)]
         for col, key in [("uuid", "uuid"), ("title", "title"), ("created", "created")]:
-            v = ref.first(r.get(key))
+            listed = r.get(key) if isinstance(r.get(key), list) else [r.get(key)]
+            v = next(iter(listed), None)
             assert (None if g[col] is None else json.loads(g[col])) == v
 
 

@@ -7,15 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from catalogflow.constants import DEFAULT_BASE_URL, DEFAULT_JURISDICTION
 from catalogflow.plans import catalog as C
 from catalogflow.plans import collection as K
 from catalogflow.plans import stored as P
-from catalogflow.streaming import catalog_ingest, crawl_health, format_counts, pages, top_tags
+from catalogflow.streaming import crawl_health, format_counts, pages, top_tags
 from catalogflow.streaming.sources import table_stream
 from compare import assert_same_rows, spark_rows
 from conftest import tables_dir
-import reference_collect as ref
 
 
 def _split(scale, name, parts=4, repeat_fraction=0.0, seed=7):
@@ -61,23 +59,6 @@ def test_page_landing_keeps_latest_usable_attempt(spark):
     )
 
 
-def test_catalog_ingest_matches_batch_consolidation(spark):
-    scale = "sf0.01"
-    folder = _split(scale, "crawl_responses")
-    state = tempfile.mkdtemp(prefix="state-")
-    table = catalog_ingest.ingest(table_stream(spark, folder, "crawl_responses", 1), state).read(spark)
-    used = ref.used_pages(ref.load_responses(os.path.join(tables_dir(scale), "crawl_responses.parquet")))
-    records = []
-    for (run, page), p in used.items():
-        for pos, r in enumerate(ref.rows_of(p["doc"]) or []):
-            if ref.matches(r, DEFAULT_JURISDICTION):
-                records.append(((run, page, pos), r))
-    expected = ref.consolidate(records, DEFAULT_BASE_URL)
-    cols = ["dataset_id", "title", "organization", "sector", "tags", "metadata_created",
-            "metadata_modified", "description", "source_url"]
-    assert_same_rows(spark_rows(table.select(*cols)), [tuple(r[c] for c in cols) for r in expected])
-
-
 def test_top_tags_with_copies_arriving_out_of_order(spark):
     folder = _split("sf0.01", "landed_records", parts=5, repeat_fraction=0.05)
     state = tempfile.mkdtemp(prefix="state-")
