@@ -25,6 +25,8 @@ BRANCHES = 1.5
 #: A bucket with more sets is split again, at most so many times.
 SMALL_BUCKET = 256
 SPLITS = 4
+#: Average share of a set's shingles that the others in its bucket have, from which a split would not separate them.
+ALIKE = 0.7
 #: Sets that one task holds of a bucket that no split makes small.
 BLOCK = 1024
 _SEED = np.uint64(0x9E3779B97F4A7C15)
@@ -77,27 +79,44 @@ def _shingle_sets(docs: DataFrame, runs: int) -> DataFrame:
     )
 
 
-def _crowded(members: DataFrame) -> DataFrame:
-    """Members (key, node) of nodes that at least two sets reach, with the number of sets there."""
-    crowds = members.groupBy("node").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    return members.join(crowds, "node").select("key", "node", "crowd").checkpoint()
+def _with_crowds(members: DataFrame) -> DataFrame:
+    """Add to each member of a node how many sets reach the node; members without another one are left out."""
+    return members.join(members.groupBy("node").agg(F.count("*").alias("crowd")).where("crowd > 1"), "node")
 
 
-def _split(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Let each set in a crowded node follow its shingles to the nodes below."""
+def _split(crowded: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Let each set in a crowded node follow its shingles to the nodes below.
+
+    How much of a node stays together below it estimates how similar its sets
+    are.  Returns the members of nodes whose sets are mostly alike, which no
+    split separates, and the members of the nodes below the others.
+    """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, below = [], []
+            keys, above, below = [], [], []
             for key, raw, nodes in zip(*(batch.column(c).to_pylist() for c in ("key", "shingles", "nodes"))):
                 own = np.frombuffer(raw, "<u4").astype(np.uint64)
-                reached = np.concatenate([follow(own, np.int64(n).astype(np.uint64)) for n in nodes]).view(np.int64)
-                below.append(reached)
-                keys.append(np.full(len(reached), key, np.int64))
+                for node in nodes:
+                    reached = follow(own, np.int64(node).astype(np.uint64)).view(np.int64)
+                    below.append(reached)
+                    above.append(np.full(len(reached), node, np.int64))
+                    keys.append(np.full(len(reached), key, np.int64))
             if keys:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(below))], names=["key", "node"])
-
-    return _with_shingles(members, sets).mapInArrow(descend, "key long, node long").distinct()
+                columns = [pa.array(np.concatenate(c)) for c in (keys, above, below)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "parent", "node"])
+
+    below = _with_crowds(_with_shingles(crowded, sets).mapInArrow(descend, "key long, parent long, node long")).checkpoint()
+    parents = crowded.groupBy("node").agg(F.first("crowd").alias("before"))
+    together = below.groupBy("parent").agg(F.sum("crowd").alias("met"))
+    alike = (
+        together.join(parents, F.col("parent") == F.col("node"))
+        .where(F.col("met") >= ALIKE * BRANCHES * F.col("before") * F.col("before"))
+        .select("parent")
+        .checkpoint()
+    )
+    whole = crowded.join(alike, F.col("node") == F.col("parent"), "left_semi")
+    return whole, below.join(alike, "parent", "left_anti").select("key", "node", "crowd")
 
 
 def _with_shingles(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -190,15 +209,16 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
     runs = runs_needed(recall, similarity, SPLITS)
     _shingle_sets(docs, runs).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     sets = spark.read.parquet(path)
-    crowded = _crowded(sets.where("key is not null").select("key", F.explode("nodes").alias("node")).distinct())
-    buckets = crowded.where(F.col("crowd") <= SMALL_BUCKET)
+    first = sets.where("key is not null").select("key", F.explode("nodes").alias("node")).distinct()
+    members = _with_crowds(first).select("key", "node", "crowd").checkpoint()
+    buckets = members.where(F.col("crowd") <= SMALL_BUCKET)
     for _ in range(SPLITS - 1):
-        crowded = crowded.where(F.col("crowd") > SMALL_BUCKET)
+        crowded = members.where(F.col("crowd") > SMALL_BUCKET)
         if crowded.isEmpty():
             break
-        crowded = _crowded(_split(crowded, sets))
-        buckets = buckets.union(crowded.where(F.col("crowd") <= SMALL_BUCKET))
-    buckets = buckets.union(crowded.where(F.col("crowd") > SMALL_BUCKET))
+        whole, members = _split(crowded, sets)
+        buckets = buckets.union(whole).union(members.where(F.col("crowd") <= SMALL_BUCKET))
+    buckets = buckets.union(members.where(F.col("crowd") > SMALL_BUCKET))
     found = _links(buckets, sets, similarity).checkpoint()
     classes = connected_components(found.select(F.col("key").alias("src"), F.col("low").alias("dst")))
     counts = found.groupBy("key").agg(F.sum("links").alias("n_links"))
