@@ -106,7 +106,8 @@ def _split(crowded: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
                 columns = [pa.array(np.concatenate(c)) for c in (keys, above, below)]
                 yield pa.RecordBatch.from_arrays(columns, names=["key", "parent", "node"])
 
-    below = _with_crowds(_with_shingles(crowded, sets).mapInArrow(descend, "key long, parent long, node long")).checkpoint()
+    reached = _with_shingles(crowded, sets).mapInArrow(descend, "key long, parent long, node long").checkpoint()
+    below = _with_crowds(reached).checkpoint()
     parents = crowded.groupBy("node").agg(F.first("crowd").alias("before"))
     together = below.groupBy("parent").agg(F.sum("crowd").alias("met"))
     alike = (
