@@ -41,8 +41,12 @@ def test_topics_label_every_dataset(spark, sf):
     snap = tables.catalog_snapshot(spark, sf)
     topics = L.description_topics(snap, k=4, max_iter=5)
     assert topics.count() == snap.count()
-    assert topics.where(F.col("topic").isNull() | (F.col("topic") < 0) | (F.col("topic") >= 4)).count() == 0
-    assert topics.where(F.size("topic_terms") != 5).count() == 0
+    blank = snap.where(F.trim("description") == "").select("dataset_id")
+    assert topics.where("topic is null").select("dataset_id").exceptAll(blank).count() == 0
+    assert topics.join(blank, "dataset_id").where("topic is not null or weight is not null").count() == 0
+    labelled = topics.where("topic is not null")
+    assert labelled.where("topic < 0 or topic >= 4 or size(topic_terms) != 5").count() == 0
+    assert labelled.count() == snap.count() - blank.count()
 
 
 def test_suggested_tags_come_from_similar_datasets(spark):
