@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, RegexTokenizer, StopWordsRemover
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -72,39 +72,32 @@ def predict_sectors(model: PipelineModel, table: DataFrame) -> DataFrame:
     )
 
 
-def description_topics(table: DataFrame, k: int = 8, num_features: int = 1 << 15, max_iter: int = 20,
-                       seed: int = 7, top_terms: int = 5) -> DataFrame:
+def description_topics(table: DataFrame, k: int = 8, max_iter: int = 50, seed: int = 7, top_terms: int = 5) -> DataFrame:
     """LDA topics of descriptions: dataset_id, topic (0..k-1), weight and the topic's top terms.
 
-    All words are hashed, so none is left out and the model's size does not grow
-    with the data; a term is the most frequent word behind its hash.  Every
-    iteration reads all descriptions.  A description without words has no topic.
+    All words take part, and every iteration reads all descriptions.  The model
+    has one weight per topic and distinct word.  A description without words, or
+    with stop words only, has no topic.
     """
-    tokenizer, remover, hashing = _features(num_features)
+    tokenizer, remover, _ = _features(1)
     texts = table.select("dataset_id", F.coalesce("description", F.lit("")).alias("text"))
-    vectors = hashing.transform(remover.transform(tokenizer.transform(texts)))
-    some = vectors.where(F.size("words") > 0)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features").fit(some)
-    top = lda.describeTopics(top_terms).select("topic", F.posexplode("termIndices").alias("rank", "idx"))
-    counts = some.select(F.explode("words").alias("word")).groupBy("word").count()
-    # the text of a vector with one entry is (size,[index],[value])
-    hashed = hashing.transform(counts.withColumn("words", F.array("word")))
-    index = F.regexp_extract(F.col("features").cast("string"), r"\[(\d+)\]", 1).cast("int")
-    terms = (
-        hashed.withColumn("idx", index)
-        .join(F.broadcast(top), "idx")
-        .groupBy("topic", "rank")
-        .agg(F.max_by("word", F.struct("count", "word")).alias("term"))
-        .groupBy("topic")
-        .agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))), lambda x: x["term"]).alias("topic_terms"))
-    )
+    words = remover.transform(tokenizer.transform(texts))
+    distinct = words.select(F.explode("words").alias("word")).distinct().count()
+    if not distinct:
+        none = {"topic": "int", "weight": "double", "topic_terms": "array<string>"}
+        return texts.select("dataset_id", *[F.lit(None).cast(kind).alias(name) for name, kind in none.items()])
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=distinct, minDF=1.0).fit(words)
+    vectors = counter.transform(words)
+    # full batches need no damping of the first steps
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, learningOffset=1.0)
+    model = lda.fit(vectors.where(F.size("words") > 0))
+    top = model.describeTopics(top_terms).select("topic", "termIndices").collect()
+    terms = F.array(*[F.array(*[F.lit(counter.vocabulary[i]) for i in r["termIndices"]]) for r in sorted(top)])
     chances = vector_to_array("topicDistribution")
-    labelled = lda.transform(vectors).select(
-        "dataset_id",
-        F.when(F.size("words") > 0, F.array_position(chances, F.array_max(chances)).cast("int") - 1).alias("topic"),
-        F.when(F.size("words") > 0, F.array_max(chances)).alias("weight"),
-    )
-    return labelled.join(F.broadcast(terms), "topic", "left").select("dataset_id", "topic", "weight", "topic_terms")
+    topic = F.when(F.size("words") > 0, F.array_position(chances, F.array_max(chances)).cast("int") - 1)
+    return model.transform(vectors).select(
+        "dataset_id", topic.alias("topic"), F.when(F.size("words") > 0, F.array_max(chances)).alias("weight")
+    ).withColumn("topic_terms", F.get(terms, F.col("topic")))
 
 
 def _set_links(words: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:

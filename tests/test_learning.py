@@ -1,5 +1,8 @@
 """Learned enrichments: held-out accuracy, complete labelling, suggestion scores."""
 
+import re
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
 from catalogflow.operators import learning as L
@@ -41,12 +44,21 @@ def test_topics_label_every_dataset(spark, sf):
     snap = tables.catalog_snapshot(spark, sf)
     topics = L.description_topics(snap, k=4, max_iter=5)
     assert topics.count() == snap.count()
-    blank = snap.where(F.trim("description") == "").select("dataset_id")
-    assert topics.where("topic is null").select("dataset_id").exceptAll(blank).count() == 0
-    assert topics.join(blank, "dataset_id").where("topic is not null or weight is not null").count() == 0
-    labelled = topics.where("topic is not null")
-    assert labelled.where("topic < 0 or topic >= 4 or size(topic_terms) != 5").count() == 0
-    assert labelled.count() == snap.count() - blank.count()
+    stop = set(StopWordsRemover.loadDefaultStopWords("english"))
+    described = {r.dataset_id: set(re.findall(r"[^\W_]+", r.description.lower())) - stop for r in snap.collect()}
+    got = {r.dataset_id: r for r in topics.collect()}
+    assert {d for d, r in got.items() if r.topic is None} == {d for d, words in described.items() if not words}
+    assert all(0 <= r.topic < 4 and len(r.topic_terms) == 5 for r in got.values() if r.topic is not None)
+
+
+def test_topics_tell_different_words_apart(spark):
+    # made-up descriptions from two vocabularies
+    pools = [["river", "rainfall", "reservoir", "canal", "flood"], ["school", "teacher", "pupil", "exam", "library"]]
+    rows = [(f"d{i}", " ".join(pools[i % 2][(i + k) % 5] for k in range(4))) for i in range(80)]
+    got = L.description_topics(spark.createDataFrame(rows, "dataset_id string, description string"), k=2).collect()
+    topics = [{r.topic for r in got if int(r.dataset_id[1:]) % 2 == side} for side in (0, 1)]
+    assert sorted(map(len, topics)) == [1, 1] and topics[0] != topics[1]
+    assert {frozenset(r.topic_terms) for r in got} == {frozenset(pool) for pool in pools}
 
 
 def test_suggested_tags_come_from_similar_datasets(spark):
