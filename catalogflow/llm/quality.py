@@ -15,11 +15,14 @@ SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: The statistics that are compared: logarithms, so that their spread is even.
+#: The statistics that are compared: two logarithms, so that their spread is even, and two shares of repeats.
 MEASURES = ("word_length", "symbols", "dup_lines", "repeats")
-#: Variance that each measure has at least, since most texts have no symbol and repeat nothing.  Repeats below
-#: the base rule's bound are ordinary, so alone they never make an outlier.
-LEAST_VARIANCE = (0.01, 0.1, 1.5, 1.5)
+REPEATS = MEASURES[2:]
+#: Variance that each measure has at least, since most texts have no symbol and repeat nothing.
+LEAST_VARIANCE = (0.01, 0.1, 1.0, 1.0)
+#: Shares of repeats are in units of the share that only one in 50 texts of the group exceeds, and of LEAST_UNIT at least.
+#: The middle of a group says nothing about them, as it mostly repeats nothing.
+UNIT_QUANTILE, LEAST_UNIT = 0.98, 0.08
 #: Share of a group's texts that its estimate rests on, and what brings their covariance to that of all (four normal measures).
 CORE, CONSISTENCY = 0.75, 1.49
 #: Squared distance that one in 10,000 texts with four normal measures exceeds.
@@ -78,15 +81,22 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _measures() -> list[Column]:
-    percent = lambda part, whole: F.log1p(100 * F.col(part) / F.col(whole))
     return [
         F.log(F.col("word_chars") / F.col("n_words")),
-        percent("n_symbols", "word_chars"),
-        percent("n_dup_lines", "n_lines"),
-        percent("n_repeat_words", "n_words"),
+        F.log1p(100 * F.col("n_symbols") / F.col("word_chars")),
+        F.col("n_dup_lines") / F.col("n_lines"),
+        F.col("n_repeat_words") / F.col("n_words"),
     ]
 
 
+def _in_units(measured: DataFrame) -> DataFrame:
+    """Divide each text's shares of repeats by its group's unit."""
+    unit = lambda m: F.greatest(F.percentile_approx(m, UNIT_QUANTILE), F.lit(LEAST_UNIT)).alias(f"{m}_unit")
+    units = measured.groupBy("group").agg(*[unit(m) for m in REPEATS]).checkpoint()
+    scaled = [(F.col(c) / F.col(f"{c}_unit")).alias(c) if c in REPEATS else measured[c] for c in measured.columns]
+    return measured.join(tables.sized_side(units), "group").select(*scaled)
+
+
 def _estimates(core: DataFrame, scale: float) -> DataFrame:
     """Means and the Cholesky factor of the covariance of the measures, per group."""
     n = len(MEASURES)
@@ -123,6 +133,7 @@ def outlier_distances(measured: DataFrame) -> DataFrame:
     nearest to the group's medians; each step takes the nearest ``CORE`` share by
     the last estimate, which never raises the determinant.
     """
+    measured = _in_units(measured)
     medians = measured.groupBy("group").agg(*[F.percentile_approx(m, 0.5).alias(f"mean{i}") for i, m in enumerate(MEASURES)])
     for i in range(len(MEASURES)):
         for j in range(i + 1):

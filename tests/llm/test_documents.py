@@ -185,6 +185,22 @@ def test_symbol_soup_is_an_outlier_and_prose_stays(spark):
     assert {r.doc_id for r in got.where("not kept").collect()} == {i for i in range(600) if i % 20 == 0}
 
 
+def test_a_text_padded_with_repeats_is_an_outlier_and_one_repeated_line_stays(spark):
+    rng = random.Random(4)
+    line = lambda n: " ".join("".join(rng.choices("aeiourstlnm", k=rng.randint(3, 9))) for _ in range(n))
+
+    def text(i):
+        lines = [line(12) for _ in range(10)]
+        if i % 100 == 0:  # 84 new words, then one line of 6 words ten times
+            return "\n".join(lines[:7] + [line(6)] * 10)
+        return "\n".join(lines + lines[:1] if i % 10 == 1 else lines)
+
+    rows = [(i, text(i), "en", f"s{i % 2}") for i in range(600)]
+    judged = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert judged.where("base_failed").count() == 0
+    assert {r.doc_id for r in judged.where("not kept").collect()} == set(range(0, 600, 100))
+
+
 def test_quality_of_odd_rows(odd_docs, no_docs):
     judged = quality.judge_quality(odd_docs)
     assert judged.count() == 10 and judged.where("kept is null or base_failed is null").count() == 0
