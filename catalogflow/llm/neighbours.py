@@ -161,8 +161,16 @@ def _usable(vector: Column) -> Column:
     return F.forall(vector, number) & F.exists(vector, lambda x: x != 0)
 
 
-def _build(shards: DataFrame, longest: float) -> DataFrame:
-    """One row per shard: its vectors, their ids and the graph's neighbour arrays, as bytes."""
+def _of_one_length(vectors: np.ndarray) -> np.ndarray:
+    """Scale by the longest vector and add a component that gives all one length, so that the largest inner product is the nearest."""
+    scaled = vectors / np.abs(vectors).max()
+    scaled /= np.linalg.norm(scaled, axis=1).max()
+    rest = np.sqrt(np.maximum(1 - (scaled**2).sum(1), 0))
+    return np.concatenate([scaled, rest[:, None]], 1).astype(np.float32)
+
+
+def _build(shards: DataFrame) -> DataFrame:
+    """One row per shard: its vectors, their size and ids, and the graph's neighbour arrays, as bytes."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
@@ -170,20 +178,18 @@ def _build(shards: DataFrame, longest: float) -> DataFrame:
             own = rows.filter(pa.array(rows.column("shard").to_numpy() == shard))
             ids = own.column("ids").to_pylist()
             vectors = np.array(own.column("vector").to_pylist(), np.float64)
-            # an extra component gives all vectors one length, so that the largest inner product is the nearest
-            scaled = vectors / longest
-            rest = np.sqrt(np.maximum(1 - (scaled**2).sum(1), 0))
-            graph = NeighbourGraph.build(np.concatenate([scaled, rest[:, None]], 1).astype(np.float32))
+            graph = NeighbourGraph.build(_of_one_length(vectors))
             yield pa.RecordBatch.from_pydict(
                 {
-                    "shard": pa.array([int(shard)], pa.int64()),
+                    "shard": [shard],
+                    "size": pa.array([vectors.shape[1]], pa.int32()),
                     "ids": [ids],
                     "vectors": [vectors.tobytes()],
                     "layers": [[layer.tobytes() for layer in graph.layers]],
                 }
             )
 
-    return shards.mapInArrow(build, "shard long, ids array<array<long>>, vectors binary, layers array<binary>")
+    return shards.mapInArrow(build, "shard string, size int, ids array<array<long>>, vectors binary, layers array<binary>")
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEAREST) -> DataFrame:
@@ -191,44 +197,48 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = NEAREST
 
     ``vectors`` and ``queries`` have vec_id and embedding.  Equal vectors are one
     point with its smallest ids, which is enough for exact ties.  Points are dealt
-    to shards, each with a graph of its own; blocks of queries search every shard,
-    and the best of all shards stay.  Vectors that are null, zero, or hold a null
-    or non-finite component take no part, nor do those of another length than the
-    longest.  Returns query_id, rank, vec_id and score, nearest first, ties by vec_id.
+    to shards, each with a graph of its own; blocks of queries search every shard
+    of vectors with as many components, and the best of all these shards stay.  A
+    shard holds vectors of similar length only, since beside a far longer one the
+    others could not be told apart.  Vectors that are null, zero, or hold a null or
+    non-finite component take no part.  Returns query_id, rank, vec_id and score,
+    nearest first, ties by vec_id.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
-    clean = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(_usable(F.col("vector")))
+    clean = lambda df: (
+        df.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(_usable(F.col("vector"))).withColumn("size", F.size("vector"))
+    )
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    points = clean(vectors)
-    size = points.agg(F.max(F.size("vector"))).first()[0] or 0
+    # lengths from about 0.7 to 1.4 times a power of two; the bounds hold those too small or large for a double
+    band = F.round(F.greatest(F.least(F.coalesce(F.log2(norm), F.lit(-1100.0)), F.lit(1100.0)), F.lit(-1100.0))).cast("int")
     by_vector = Window.partitionBy("vector").orderBy("vec_id")
     distinct = (
-        points.where(F.size("vector") == size)
+        clean(vectors)
         .withColumn("n", F.row_number().over(by_vector))
         .where(F.col("n") <= count + 1)
         .groupBy("vector")
         .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+        .select("vector", "ids", F.size("vector").alias("size"), band.alias("band"))
         .checkpoint()
     )
-    total, longest = distinct.agg(F.count("*"), F.max(norm)).first()
-    shards = max(1, -(-total // SHARD_VECTORS))
-    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).repartition(shards, "shard")
-    index = _build(dealt, longest or 1.0).checkpoint()
-    asked = clean(queries).where(F.size("vector") == size)
+    kinds = distinct.groupBy("size", "band").agg(F.ceil(F.count("*") / SHARD_VECTORS).alias("parts")).checkpoint()
+    shards = kinds.agg(F.sum("parts")).first()[0] or 1
+    shard = F.concat_ws("/", "size", "band", F.pmod(F.xxhash64("vector"), "parts"))
+    dealt = distinct.join(tables.sized_side(kinds), ["size", "band"]).select(shard.alias("shard"), "vector", "ids")
+    index = _build(dealt.repartition(shards, "shard")).checkpoint()
+    asked = clean(queries)
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    asked = asked.groupBy("block").agg(F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("queries"))
-    everywhere = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, "block")
+    asked = asked.groupBy("size", "block").agg(F.collect_list("vec_id").alias("query_ids"), F.collect_list("vector").alias("queries"))
+    everywhere = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(asked, ["size", "block"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for one in range(batch.num_rows) for row in batch.slice(one, 1).to_pylist()):
-            own = np.frombuffer(row["vectors"]).reshape(len(row["ids"]), size)
+            own = np.frombuffer(row["vectors"]).reshape(len(row["ids"]), row["size"])
             layers = [np.frombuffer(raw, np.int32) for raw in row["layers"]]
             layers = [flat.reshape(-1, LINKS if i == len(layers) - 1 else LINKS // 2) for i, flat in enumerate(layers)]
-            scaled = own / longest
-            rest = np.sqrt(np.maximum(1 - (scaled**2).sum(1), 0))
-            graph = NeighbourGraph(np.concatenate([scaled, rest[:, None]], 1).astype(np.float32), layers)
+            graph = NeighbourGraph(_of_one_length(own), layers)
             asked = np.array(row["queries"])
             wanted = np.pad(asked / np.linalg.norm(asked, axis=1, keepdims=True), ((0, 0), (0, 1))).astype(np.float32)
             found = {"query_id": [], "vec_id": [], "score": []}

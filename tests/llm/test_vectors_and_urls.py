@@ -23,6 +23,16 @@ def test_graph_search_finds_most_of_the_nearest(spark, monkeypatch):
     assert len(found) == 40 * 20 and hits / len(found) >= 0.9
 
 
+@pytest.mark.parametrize("odd", [[1.0] * 17, [1e6] + [0.0] * 15], ids=["one component more", "far longer"])
+def test_one_odd_vector_leaves_the_others_their_nearest(spark, odd):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(6).normal(size=(2000, 16)))] + [(2001, odd)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(frame, frame.where("vec_id % 100 = 0")).toPandas()
+    alike = [(i, v) for i, v in rows if len(v) == 16]
+    hits = sum(len({i for i, _ in _nearest(alike, q, 20)} & set(own.vec_id)) for q, own in found.groupby("query_id"))
+    assert len(found) == 20 * 20 and hits / len(found) >= 0.9
+
+
 def test_small_and_odd_vectors_are_searched_exactly(spark):
     same = [1.0, 2.0]
     rows = [(i, same) for i in range(40)] + [(50, [2.0, 1.0]), (51, [-1.0, 0.0]), (60, None), (61, [0.0, 0.0]), (62, [None, 1.0]), (63, [float("nan"), 1.0])]
