@@ -242,9 +242,11 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, recall: f
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each class of near duplicates in ``docs``: the one with the smallest doc_id.
 
-    Documents without words all stay.  Of rows with the same doc_id and text, one stays.
+    Documents without words are in no class and stay.  Of rows with the same doc_id
+    and text, with words or without, one stays.
     """
-    classes = similar_documents(docs).where("class_key is not null").select("doc_id", "text_key", "class_key").checkpoint()
+    found = similar_documents(docs).select("doc_id", "text_key", "class_key").checkpoint()
+    classes = found.where("class_key is not null")
     identity = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     kept = classes.groupBy("class_key").agg(F.min(identity).alias("kept"))
     dropped = classes.join(kept, "class_key").where(identity != F.col("kept")).select("doc_id", "text_key").distinct()
@@ -252,7 +254,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).withColumn("key", F.xxhash64("row.text"))
     same = F.col("row.doc_id").eqNullSafe(dropped["doc_id"]) & (F.col("key") == dropped["text_key"])
     left = rows.join(dropped, same, "left_anti")
-    if not classes.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
+    if not found.groupBy("doc_id", "text_key").count().where("count > 1").isEmpty():
         left = left.withColumn("id", F.col("row.doc_id")).dropDuplicates(["id", "key"])
     return left.select("row.*")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm import tables
-from catalogflow.llm.text import words
+from catalogflow.llm.text import slices, words
 
 #: Bytes in an n-gram; n-grams of up to SHARED bytes have the same counts for both classes.
 ORDER, SHARED = 4, 2
 DISCOUNT = 0.75
-#: A word's log-likelihood ratio counts by what it has above this, so that ordinary words don't hide a few toxic ones.
-LEAST_RATIO = 2.0
-#: Words added to a text's length, so that one word alone is weak evidence.
-EXTRA_WORDS = 20
+#: A word's log-likelihood ratio counts by what it has above this, so that many ordinary words don't outweigh a few toxic ones.
+LEAST_RATIO = 1.5
+#: Words of one stretch of a text, and words added to a stretch's length, so that one word alone is weak evidence.
+STRETCH_WORDS, EXTRA_WORDS = 256, 100
+#: Excess log-likelihood ratio per word that counts as half of the strongest evidence.
+HALF = 0.02
 TOXIC_SCORE = 0.3
-#: At most so many labelled documents of each class are learned from.
-DOCUMENTS_PER_CLASS = 3000
+#: At most so many labelled documents of each class fit the curve from evidence to score; all others are counted.
+CURVE_DOCUMENTS = 1000
 #: Word scores that a task remembers.
 REMEMBERED_WORDS = 500_000
 _START, _END = np.uint64(1), b"\x02"
@@ -76,19 +79,16 @@ class ToxicityModel:
     """Two Kneser-Ney models over the bytes of words, with shared counts of short n-grams."""
 
     #: Slope and offset of the logistic curve from a text's evidence to its score.
-    curve = (2.0, 0.0)
+    curve = (10.0, -5.0)
 
-    def __init__(self, vocabulary: list[bytes], toxic: np.ndarray, ordinary: np.ndarray) -> None:
-        """``toxic`` and ``ordinary`` count each word of ``vocabulary`` in either class."""
-        grams, row = _grams(vocabulary)
-        distinct = np.unique(grams)
+    def __init__(self, grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> None:
+        """``toxic`` and ``ordinary`` count each of the different ``grams`` in either class."""
         self.shared = []
         for n in range(1, SHARED + 1):
-            longer = np.unique(_last(distinct, n + 1))
+            longer = np.unique(_last(grams, n + 1))
             self.shared.append(_Level(_last(longer, n), np.ones(len(longer)), n))
         self.classes = [
-            [_Level(_last(grams, n), counts[row].astype(float), n) for n in range(SHARED + 1, ORDER + 1)]
-            for counts in (toxic, ordinary)
+            [_Level(_last(grams, n), counts, n) for n in range(SHARED + 1, ORDER + 1)] for counts in (toxic, ordinary)
         ]
 
     def word_scores(self, some_words: list[bytes]) -> np.ndarray:
@@ -104,19 +104,26 @@ class ToxicityModel:
         return np.bincount(row, (np.log(toxic) - np.log(ordinary))[place], len(some_words))
 
     def evidence(self, texts: list[bytes | None], known: dict[bytes, float]) -> np.ndarray:
-        """By how much the toxic model fits each text better, over the root of its length, on a logarithmic scale."""
+        """How much better the toxic model fits the most toxic stretch of each text, from 0 to 1.
+
+        A whole text is cut into even stretches.  Their log-likelihood ratios are
+        divided by their lengths, after taking off the logarithm of the number of
+        stretches: among many, one fits well by chance.
+        """
         split = [words(text) for text in texts]
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         new = list({word for text in split for word in text} - known.keys())
         if new:
-            known.update(zip(new, self.word_scores(new).tolist()))
+            known.update(zip(new, np.maximum(self.word_scores(new) - LEAST_RATIO, 0).tolist()))
         out = np.zeros(len(texts))
         for row, text in enumerate(split):
             if text:
-                ratios = np.fromiter(map(known.__getitem__, text), float, len(text))
-                out[row] = np.maximum(ratios - LEAST_RATIO, 0).sum() / np.sqrt(len(text) + EXTRA_WORDS)
-        return np.log(out + 0.05)
+                count = max(1, round(len(text) / STRETCH_WORDS))
+                starts = np.arange(count) * len(text) // count
+                ratios = np.add.reduceat(np.fromiter(map(known.__getitem__, text), float, len(text)), starts)
+                out[row] = ((ratios - np.log(count)) / (np.diff(starts, append=len(text)) + EXTRA_WORDS)).max()
+        return np.maximum(out, 0) / (np.maximum(out, 0) + HALF)
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         slope, offset = self.curve
@@ -137,71 +144,83 @@ class ToxicityModel:
         return self
 
 
-def _evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Replace the ``text`` of ``docs`` by its evidence."""
-    kept = [c for c in docs.columns if c != "text"]
+def _judged(docs: DataFrame, name: str, judge: Callable[[list[bytes | None], dict[bytes, float]], np.ndarray]) -> DataFrame:
+    """Replace the ``text`` of ``docs`` by a number called ``name``, which takes the place of a column of that name."""
+    kept = [c for c in docs.columns if c not in ("text", name)]
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
-        for batch in batches:
-            found = model.evidence(batch.column("text").to_pylist(), known)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found)], names=[*kept, "evidence"])
+        for batch in slices(batches, "text"):
+            found = pa.array(judge(batch.column("text").to_pylist(), known))
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), found], names=[*kept, name])
+
+    schema = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    return docs.select(*kept, F.col("text").cast("binary")).mapInArrow(run, f"{schema}`{name}` double")
+
 
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(judge, f"{schema}, evidence double")
+def count_grams(toxic: Counter, ordinary: Counter) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different n-grams of counted words, and how often each stands in toxic and in ordinary ones."""
+    vocabulary = list(toxic | ordinary)
+    grams, row = _grams(vocabulary)
+    distinct, place = np.unique(grams, return_inverse=True)
+    counts = [np.bincount(place, np.array([own[word] for word in vocabulary], float)[row], len(distinct)) for own in (toxic, ordinary)]
+    return distinct, *counts
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word stands in toxic and in ordinary texts."""
+def _gram_counts(texts: DataFrame) -> DataFrame:
+    """How often each n-gram stands in the toxic and in the ordinary ones of ``texts`` (text, toxic)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(word, toxic) for text, toxic in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic"))) for word in words(text)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int32())], names=["word", "toxic"]
-            )
+        for batch in slices(batches, "text"):
+            counts = Counter(), Counter()
+            for text, toxic in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic"))):
+                counts[1 - toxic].update(words(text))
+            if any(counts):
+                columns = [pa.array(column.astype(np.int64)) for column in count_grams(*counts)]
+                yield pa.RecordBatch.from_arrays(columns, names=["gram", "toxic", "ordinary"])
 
-    found = texts.select(F.col("text").cast("binary").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    return found.mapInArrow(count, "word binary, toxic int").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")
-    )
+    found = texts.select(F.col("text").cast("binary"), F.col("toxic").cast("int"))
+    sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
+    return found.mapInArrow(count, "gram long, toxic long, ordinary long").groupBy("gram").agg(*sums)
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = DOCUMENTS_PER_CLASS) -> ToxicityModel | None:
+def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = CURVE_DOCUMENTS) -> ToxicityModel | None:
     """Learn from the documents (doc_id, text) that ``labels`` (doc_id, toxic) marks 1 or 0.
 
-    At most ``most`` documents of each class take part, chosen by hash of their id:
-    three in four for the counts, the others for the curve, weighted to the
-    classes' true shares.  Returns None unless both classes have a document.
+    Seven in eight labelled documents, by hash of their id, are counted; the driver
+    gets one row per different n-gram of four bytes, whatever the number of
+    documents.  Of the others, at most ``most`` of each class fit the curve,
+    weighted to the classes' true shares.  Returns None unless both classes have a
+    word.
     """
     order = F.xxhash64("doc_id")
-    of = lambda toxic: labels.where((F.col("toxic") == toxic) & F.col("doc_id").isNotNull())
-    sample = [of(toxic).select("doc_id", F.lit(toxic).alias("toxic")).orderBy(order, "doc_id").limit(most) for toxic in (0, 1)]
-    chosen = docs.select("doc_id", "text").join(F.broadcast(sample[0].union(sample[1])), "doc_id")
-    to_curve = F.pmod(order, F.lit(4)) == 0
-    counts = _word_counts(chosen.where(~to_curve)).toPandas()
-    if not len(counts) or not counts["toxic"].any() or not counts["ordinary"].any():
+    marked = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
+    to_curve = F.pmod(order, F.lit(8)) == 0
+    texts = docs.select("doc_id", "text")
+    counts = _gram_counts(texts.join(tables.sized_side(marked.where(~to_curve)), "doc_id")).toPandas().sort_values("gram")
+    if not counts["toxic"].any() or not counts["ordinary"].any():
         return None
-    counts = counts.assign(word=[bytes(w) for w in counts["word"]]).sort_values("word")
-    model = ToxicityModel(list(counts["word"]), counts["toxic"].to_numpy(), counts["ordinary"].to_numpy())
-    tested = _evidence(chosen.where(to_curve).select("toxic", "text"), model).toPandas().sort_values(["toxic", "evidence"])
+    model = ToxicityModel(counts["gram"].to_numpy(np.uint64), *(counts[c].to_numpy(float) for c in ("toxic", "ordinary")))
+    sample = [marked.where(to_curve & (F.col("toxic") == toxic)).orderBy(order, "doc_id").limit(most) for toxic in (0, 1)]
+    chosen = texts.join(F.broadcast(sample[0].union(sample[1])), "doc_id").select("toxic", "text")
+    tested = _judged(chosen, "evidence", model.evidence).toPandas().sort_values(["toxic", "evidence"])
     toxic = tested["toxic"].to_numpy()
-    shares = [of(0).count() / max((toxic == 0).sum(), 1), of(1).count() / max((toxic == 1).sum(), 1)]
-    weights = np.array(shares)[toxic] * len(toxic) / max(sum(np.array(shares)[toxic]), 1)
+    true = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    shares = np.array([true.get(c, 0) / max((toxic == c).sum(), 1) for c in (0, 1)])
+    weights = shares[toxic] * len(toxic) / max(shares[toxic].sum(), 1)
     return model.calibrate(tested["evidence"].to_numpy(), toxic.astype(float), weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """Replace the ``text`` of ``docs`` by its score, from 0 to 1.
+    """Replace the ``text`` of ``docs`` by its ``score``, from 0 to 1, which takes the place of a column of that name.
 
     Whole texts are read.  A null text or one without words has the score of no
-    evidence.  Without a model, every score is 0.
+    evidence, and repeated rows have equal scores.  Without a model, every score
+    is 0.
     """
     if model is None:
         return docs.drop("text").withColumn("score", F.lit(0.0))
-    slope, offset = model.curve
-    curve = 1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))
-    return _evidence(docs, model).withColumn("score", curve).drop("evidence")
+    return _judged(docs, "score", lambda texts, known: model.score(model.evidence(texts, known)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel | None, bound: float = TOXIC_SCORE) -> DataFrame:
@@ -211,7 +230,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, bound: float = TOXI
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
-        for batch in batches:
+        for batch in slices(batches, "text"):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
             yield batch.filter(pa.array(model.score(model.evidence(texts, known)) < bound))
 

@@ -217,12 +217,63 @@ def test_toxic_labels_held_out_are_found(spark):
     assert right / told > 0.8 and right / toxic > 0.8
 
 
+def _plain_kneser_ney(counted, other):
+    """The log-probability of a word under the counted words, straight from the model's definition."""
+    marked = lambda word: b"\1" * (toxicity.ORDER - 1) + word + b"\2"
+    levels = {}
+    for n in range(1, toxicity.ORDER + 1):
+        levels[n] = Counter()
+        if n <= toxicity.SHARED:  # how many different bytes stand before an n-gram, in either class
+            for gram in {marked(w)[i - n : i + 1] for w in [*counted, *other] for i in range(toxicity.ORDER - 1, len(marked(w)))}:
+                levels[n][gram[1:]] += 1
+        else:
+            for word, times in counted.items():
+                for i in range(toxicity.ORDER - 1, len(marked(word))):
+                    levels[n][marked(word)[i - n + 1 : i + 1]] += times
+
+    def chance(text, i):
+        p = 1 / 256
+        for n in range(1, toxicity.ORDER + 1):
+            follow = {g: c for g, c in levels[n].items() if g[:-1] == text[i - n + 1 : i]}
+            if total := sum(follow.values()):
+                p = (max(follow.get(text[i - n + 1 : i + 1], 0) - toxicity.DISCOUNT, 0) + toxicity.DISCOUNT * len(follow) * p) / total
+        return p
+
+    return lambda word: sum(np.log(chance(marked(word), i)) for i in range(toxicity.ORDER - 1, len(marked(word))))
+
+
+def test_word_scores_match_a_plain_kneser_ney_model():
+    toxic, ordinary = Counter({b"mean": 3, b"men": 1, b"rude": 2}), Counter({b"meal": 4, b"men": 2, "été".encode(): 1})
+    model = toxicity.ToxicityModel(*toxicity.count_grams(toxic, ordinary))
+    first, second = _plain_kneser_ney(toxic, ordinary), _plain_kneser_ney(ordinary, toxic)
+    asked = [*toxic, *ordinary, b"unseen", b"m", "é".encode()]
+    assert np.allclose(model.word_scores(asked), [first(word) - second(word) for word in asked])
+
+
+def test_long_texts_are_judged_like_short_ones(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = tables.documents(spark, folder), tables.labels(spark, folder)
+    model = toxicity.learned_model(spark, folder)
+    held_out = docs.join(labels.where(tables.id_fold(F.col("doc_id"), 4) == 2), "doc_id").select("doc_id", "toxic", "text")
+    told = toxicity.score_toxicity(held_out, model).where(F.col("score") >= toxicity.TOXIC_SCORE).select("doc_id")
+    ordinary = [r.text for r in held_out.where("toxic = 0").join(told, "doc_id", "left_anti").orderBy("doc_id").collect()]
+    toxic = [r.text for r in held_out.where("toxic = 1").join(told, "doc_id").orderBy("doc_id").collect()]
+    rng = random.Random(8)
+    joined = [(0, " ".join(rng.choices(ordinary, k=count))) for count in (10, 50, 200) for _ in range(20)]
+    joined += [(1, " ".join(rng.choices(toxic, k=50))) for _ in range(20)]
+    scored = toxicity.score_toxicity(spark.createDataFrame(joined, "toxic int, text string"), model)
+    calls = {r[0]: r[1] for r in scored.groupBy("toxic").agg(F.avg((F.col("score") >= toxicity.TOXIC_SCORE).cast("int"))).collect()}
+    assert calls[0] <= 0.03 and calls[1] == 1
+
+
 def test_toxicity_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1), (2, 0), (4, 0), (7, 0), (8, 1), (9, 1), (None, 1), (3, None)], "doc_id long, toxic int")
     for model in (None, toxicity.train_toxicity(odd_docs, labels), toxicity.train_toxicity(no_docs, labels)):
         assert toxicity.score_toxicity(odd_docs, model).where("score between 0 and 1").count() == 10
         assert toxicity.drop_toxic(odd_docs, model).columns == odd_docs.columns
         assert toxicity.drop_toxic(no_docs, model).count() == 0
+        clashing = odd_docs.withColumn("score", F.lit("x")).withColumn("evidence", F.lit("y"))
+        assert toxicity.score_toxicity(clashing, model).where("score between 0 and 1 and evidence = 'y'").count() == 10
 
 
 # ---------------------------------------------------------------- language
