@@ -112,7 +112,7 @@ def insight_counts(view: DataFrame, group_by: list[str] | None = None) -> DataFr
         view.select(*keys, F.explode(entries).alias("e"))
         .select(*keys, "e.insight", "e.label", "e.w", "e.ord")
         .groupBy(*keys, "insight", "label")
-        .agg(F.sum("w").alias("value"), F.max("ord").alias("ord"))
+        .agg(F.sum("w").alias("value"), F.max("ord").alias("ord"), F.count(F.lit(1)).alias("rows"))
     )
 
 
@@ -147,7 +147,11 @@ def analyze(view: DataFrame, group_by: list[str] | None = None) -> DataFrame:
 
 def _analyze_grouped(view: DataFrame, keys: list[str]) -> DataFrame:
     ensure_checkpoint_dir(view.sparkSession)
-    counts = insight_counts(view, keys).checkpoint()
+    return ranked_insights(insight_counts(view, keys).checkpoint(), keys)
+
+
+def ranked_insights(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The insights of each group of ``keys`` from its stored ``insight_counts``."""
     ranked = Window.partitionBy(*keys, "insight").orderBy(F.col("value").desc(), F.col("label").asc())
     by_year = Window.partitionBy(*keys, "insight").orderBy("ord")
     cols = [*keys, "insight", "label", "value", "rank"]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.operators.ordering import with_sequence
+from catalogflow.sources.pages import read_run_texts
 
 
 def write_matched(records: DataFrame, path: str) -> None:
@@ -36,7 +37,7 @@ def write_matched(records: DataFrame, path: str) -> None:
 
 def read_matched(spark: SparkSession, path: str) -> DataFrame:
     """The matched output back as crawl_id, seq, record (JSON text)."""
-    raw = spark.read.schema("value string, crawl_id bigint").text(path)
+    raw = read_run_texts(spark, path)
     doc = F.parse_json(F.col("value"))
     return raw.select(
         "crawl_id",
@@ -47,7 +48,7 @@ def read_matched(spark: SparkSession, path: str) -> DataFrame:
 
 def read_matched_positions(spark: SparkSession, path: str) -> DataFrame:
     """The matched output back as crawl_id, page_no, pos, record (JSON text)."""
-    raw = spark.read.schema("value string, crawl_id bigint").text(path)
+    raw = read_run_texts(spark, path)
     doc = F.parse_json(F.col("value"))
     return raw.select(
         "crawl_id",

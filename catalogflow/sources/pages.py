@@ -30,9 +30,12 @@ def page_contents(pages: DataFrame, rows_col: str = "rows") -> DataFrame:
 def land_pages(contents: DataFrame, path: str) -> None:
     """Write each page of ``contents`` to its own file, in parallel.
 
-    ``path`` is a folder or an address that pyarrow's file systems reach from every task.
+    ``path`` is a folder or an address that pyarrow's file systems reach from every
+    task.  It is there afterwards even if no page was landed.
     """
     target = path if "://" in path else path.removeprefix("file:")
+    store, root = fs.FileSystem.from_uri(target)
+    store.create_dir(root, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(target)
@@ -49,10 +52,18 @@ def land_pages(contents: DataFrame, path: str) -> None:
     contents.mapInArrow(write, "landed long").agg(F.sum("landed")).collect()
 
 
+def read_run_texts(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
+    """Text files below ``path`` in one folder per run: crawl_id, value and the files' metadata; no rows if no run wrote any."""
+    texts = spark.read.option("wholetext", whole).text(path)
+    run = F.col("crawl_id") if "crawl_id" in texts.columns else F.lit(None)
+    return texts.select(run.cast("bigint").alias("crawl_id"), "value", F.col("_metadata.file_name").alias("file_name"))
+
+
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
     """Landed page files back as crawl_id, page_no, file_name, content (the JSON array text)."""
-    raw = spark.read.schema("value string, crawl_id bigint").option("wholetext", "true").text(path)
-    name = F.col("_metadata.file_name")
-    return raw.select(
-        "crawl_id", F.regexp_extract(name, PAGE_FILE_PATTERN, 1).cast("int").alias("page_no"), name.alias("file_name"), F.col("value").alias("content")
+    return read_run_texts(spark, path, whole=True).select(
+        "crawl_id",
+        F.regexp_extract("file_name", PAGE_FILE_PATTERN, 1).cast("int").alias("page_no"),
+        "file_name",
+        F.col("value").alias("content"),
     )

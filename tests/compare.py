@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
+
+
+def tables_dir(scale: str = "sf0.01") -> str:
+    """The folder of one size of the test tables."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def _norm(v):

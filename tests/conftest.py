@@ -4,15 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-CATALOG_TABLES = ["crawl_responses", "landed_records", "catalog_snapshot", "dataset_resources"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from compare import tables_dir
 
-
-def tables_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(data_root(), scale)
+CATALOG_TABLES = ["crawl_responses", "landed_records", "catalog_snapshot", "dataset_resources"]
 
 
 @pytest.fixture(scope="session")

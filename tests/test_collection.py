@@ -4,9 +4,9 @@ import os
 
 import pytest
 
+from compare import tables_dir
 from catalogflow.constants import DEFAULT_JURISDICTION
 from catalogflow.plans import collection as C
-from conftest import tables_dir
 import reference_collect as ref
 
 SCALES = ["sf0.01", "odd"]

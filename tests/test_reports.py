@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from compare import tables_dir
 from catalogflow.constants import DEFAULT_JURISDICTION
 from catalogflow.plans import collection as K
 from catalogflow.plans import stored as P
-from conftest import tables_dir
 import reference_collect as ref
 
 

@@ -12,8 +12,7 @@ from catalogflow.plans import collection as K
 from catalogflow.plans import stored as P
 from catalogflow.streaming import crawl_health, format_counts, pages, top_tags
 from catalogflow.streaming.sources import table_stream
-from compare import assert_same_rows, spark_rows
-from conftest import tables_dir
+from compare import assert_same_rows, spark_rows, tables_dir
 
 
 def _split(scale, name, parts=4, repeat_fraction=0.0, seed=7):
