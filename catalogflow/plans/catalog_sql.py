@@ -219,6 +219,27 @@ SELECT CAST(row_number() OVER (ORDER BY dataset_count DESC, organization) AS INT
        organization, CAST(dataset_count AS BIGINT) AS dataset_count
 FROM counts ORDER BY dataset_count DESC, organization LIMIT 10"""
 
+COVERAGE_GAPS = f"""WITH r AS (
+  SELECT {_na(f"trim(uuid[1], {_WS})")} AS id,
+         {_na(f"trim(field_ministry_department_name[1], {_WS})")} AS organization,
+         {_na(f"trim(field_sector_name[1], {_WS})")} AS sector,
+         coalesce(list_contains(field_asset_jurisdiction_name, {_J}), false) AS hit
+  FROM landed_records
+),
+d AS (SELECT id, bool_or(hit) AS here FROM r WHERE id IS NOT NULL GROUP BY id),
+n AS (
+  SELECT DISTINCT 'organization' AS kind, organization AS name, id FROM r
+  UNION ALL SELECT DISTINCT 'sector', sector, id FROM r
+),
+t AS (SELECT nullif(count(*) FILTER (here), 0) AS h, nullif(count(*) FILTER (NOT here), 0) AS e FROM d),
+c AS (
+  SELECT kind, name, count(*) FILTER (here) AS here, count(*) FILTER (NOT here) AS elsewhere
+  FROM n JOIN d USING (id) WHERE name IS NOT NULL GROUP BY ALL
+)
+SELECT kind, name, here, elsewhere, here / h AS here_share, elsewhere / e AS elsewhere_share,
+       elsewhere / e - here / h AS gap
+FROM c, t"""
+
 # Building blocks shared with the reference SQL of other jobs.
 CATALOG_CTES = _CATALOG_CTES
 WS_LITERAL = _WS
