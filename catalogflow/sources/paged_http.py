@@ -1,29 +1,29 @@
-"""A paged catalog endpoint as a Spark data source, and collection in parallel waves.
-
-``CatalogPagesSource`` (format name ``catalog_pages``) turns a range of page
-numbers into input partitions; each task requests its pages with
-``offset``/``limit`` parameters sorted by jurisdiction, retries a failed
-request up to ``max_attempts`` times with a fixed delay, waits ``throttle``
-seconds between pages, and yields one row per attempt in the shape of
-``crawl_responses``.  A reader with another ``fetch`` requests pages in another way.
-
-``collect_in_waves`` fetches waves of pages in parallel, appends each wave to a
-responses table (so no page is fetched twice), applies the stop rules to
-everything fetched so far and stops once a rule fires; pages fetched past the
-stop are kept in the responses but not landed.
+"""A paged catalog endpoint as a Spark data source.
+
+``CatalogPagesSource`` (format name ``catalog_pages``) requests pages with
+``offset``/``limit`` parameters sorted by jurisdiction and yields one row per
+attempt in the shape of ``crawl_responses``.  Up to ``parallel`` tasks request at
+once; a failed request is repeated up to ``max_attempts`` times with a fixed delay.
+
+``rate`` limits the requests per second of all tasks together.  Time is cut into
+turns of ``1 / rate`` seconds that the tasks own in rotation, and a task sends a
+request only at the start of a turn of its own.  So tasks keep to one limit
+without talking to each other, as long as their machines' clocks agree.
+
+A reader with another ``fetch`` requests pages in another way.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import json
+import math
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 RESPONSE_SCHEMA = (
@@ -32,10 +32,13 @@ RESPONSE_SCHEMA = (
 )
 
 
-class PageRange(InputPartition):
-    def __init__(self, first_page: int, last_page: int):
-        self.first_page = first_page
-        self.last_page = last_page
+class PageRequests(InputPartition):
+    """The pages, as (crawl_id, url, page_no), that one of ``tasks`` tasks requests in turn."""
+
+    def __init__(self, pages: list[tuple[int, str, int]], task: int, tasks: int):
+        self.pages = pages
+        self.task = task
+        self.tasks = tasks
 
 
 def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str | None]:
@@ -54,49 +57,68 @@ def usable(status: int, body: str | None) -> bool:
     if status != 200 or body is None:
         return False
     try:
-        return isinstance(json.loads(body), dict)
-    except ValueError:
+        return isinstance(json.loads(body, parse_constant=_not_json), dict)
+    except (ValueError, RecursionError):
         return False
 
 
+def _not_json(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
+class Pace:
+    """Waits for the turns that one of several tasks owns; a rate of 0 sets no limit."""
+
+    def __init__(self, rate: float, task: int, tasks: int):
+        self.rate, self.task, self.tasks = rate, task, tasks
+        self.last = -1
+
+    def wait(self) -> None:
+        if not self.rate:
+            return
+        now = time.time()
+        turn = max(math.floor(now * self.rate), self.last) + 1
+        self.last = turn + (self.task - turn) % self.tasks
+        time.sleep(self.last / self.rate - now)
+
+
 class CatalogPagesReader(DataSourceReader):
     fetch = staticmethod(http_transport)
 
     def __init__(self, options: dict):
-        self.url = options.get("url", "")
-        self.crawl_id = int(options.get("crawl_id", "0"))
-        self.first_page = int(options.get("first_page", "1"))
-        self.pages = int(options.get("pages", "1"))
+        first, pages = int(options.get("first_page", "1")), int(options.get("pages", "1"))
+        single = [[int(options.get("crawl_id", "0")), options.get("url", ""), first]]
+        runs = json.loads(options["runs"]) if "runs" in options else single
+        self.pages = [(run, url, start + i) for i in range(pages) for run, url, start in runs]
         self.page_size = int(options.get("page_size", "50"))
-        self.pages_per_partition = int(options.get("pages_per_partition", "1"))
+        self.parallel = int(options.get("parallel", "8"))
         self.max_attempts = int(options.get("max_attempts", "5"))
         self.retry_delay = float(options.get("retry_delay", "2"))
-        self.throttle = float(options.get("throttle", "0.5"))
+        self.rate = float(options.get("rate", "2"))
         self.timeout = float(options.get("timeout", "30"))
         self.sort_field = options.get("sort_field", "field_asset_jurisdiction:name")
         self.on_exhausted = options.get("on_exhausted", "record")
 
     def partitions(self):
-        last = self.first_page + self.pages - 1
-        step = max(1, self.pages_per_partition)
-        return [PageRange(p, min(p + step - 1, last)) for p in range(self.first_page, last + 1, step)]
+        tasks = max(1, min(self.parallel, len(self.pages)))
+        return [PageRequests(self.pages[i::tasks], i, tasks) for i in range(tasks)]
 
-    def read(self, partition: PageRange):
-        for page in range(partition.first_page, partition.last_page + 1):
+    def read(self, partition: PageRequests):
+        pace = Pace(self.rate, partition.task, partition.tasks)
+        for crawl_id, url, page in partition.pages:
             offset = (page - 1) * self.page_size
             params = {"offset": offset, "limit": self.page_size, f"sort[{self.sort_field}]": "asc"}
             for attempt in range(1, self.max_attempts + 1):
-                status, body = self.fetch(self.url, params, self.timeout)
-                fetched = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-                yield (self.crawl_id, page, offset, self.page_size, attempt, fetched, status, body)
+                pace.wait()
+                status, body = self.fetch(url, params, self.timeout)
+                fetched = _dt.datetime.now(_dt.timezone.utc)
+                yield (crawl_id, page, offset, self.page_size, attempt, fetched, status, body)
                 if usable(status, body):
                     break
-                if attempt == self.max_attempts:
-                    if self.on_exhausted == "raise":
-                        raise RuntimeError(f"page {page} failed {self.max_attempts} times (last status {status})")
-                    break
-                time.sleep(self.retry_delay)
-            time.sleep(self.throttle)
+                if attempt < self.max_attempts:
+                    time.sleep(self.retry_delay)
+                elif self.on_exhausted == "raise":
+                    raise RuntimeError(f"page {page} failed {self.max_attempts} times (last status {status})")
 
 
 class CatalogPagesSource(DataSource):
@@ -116,49 +138,13 @@ class CatalogPagesSource(DataSource):
 def fetch_pages(
     spark: SparkSession, first_page: int, pages: int, source: type[DataSource] = CatalogPagesSource, **options
 ) -> DataFrame:
-    """Request ``pages`` pages starting at ``first_page`` (options as in the reader)."""
+    """Request ``pages`` pages starting at ``first_page`` (options as in the reader).
+
+    The option ``runs``, a JSON list of [crawl_id, url, first page], requests that
+    many pages of each of several runs instead.
+    """
     spark.dataSource.register(source)
     reader = spark.read.format(source.name()).option("first_page", first_page).option("pages", pages)
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
-
-
-def collect_in_waves(
-    spark: SparkSession,
-    output_dir: str,
-    wave_pages: int = 16,
-    jurisdiction: str | None = None,
-    target: int | None = 100,
-    bound: str | None = "U",
-    **options,
-) -> dict[str, str]:
-    """Fetch waves of pages until a stop rule fires, then land kept pages and matches.
-
-    Each wave is appended to ``<output_dir>/responses`` before the stop rules
-    run, so later steps never fetch again; ``wave_pages`` bounds the number of
-    requests in flight (and so the load on the endpoint).  A catalog ends with an
-    empty or missing page, so there is no limit on the number of pages.
-    """
-    from catalogflow.constants import DEFAULT_JURISDICTION
-    from catalogflow.operators import collection as coll
-    from catalogflow.plans.collection import collect
-    from catalogflow.sources.responses import resolve_pages
-
-    jurisdiction = jurisdiction or DEFAULT_JURISDICTION
-    responses_path = f"{output_dir}/responses"
-    first = 1
-    while True:
-        wave = fetch_pages(spark, first, wave_pages, pages_per_partition=1, **options)
-        wave.write.mode("append").parquet(responses_path)
-        fetched = spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
-        summaries = coll.page_summaries(resolve_pages(fetched), jurisdiction, bound)
-        cut = coll.collection_cutoff(summaries, target, use_bound=bound is not None).first()
-        last_fetched = first + wave_pages - 1
-        stopped = cut["reason"] != "end" or (cut["last_page"] or 0) < last_fetched
-        if stopped:
-            break
-        first += wave_pages
-    fetched = spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
-    out = collect(fetched, output_dir, jurisdiction, target, bound)
-    return {**out, "responses": responses_path}

@@ -8,6 +8,7 @@ CRAWL_RESPONSES = "crawl_responses"
 LANDED_RECORDS = "landed_records"
 CATALOG_SNAPSHOT = "catalog_snapshot"
 DATASET_RESOURCES = "dataset_resources"
+ENDPOINT_ANSWERS = "endpoint_answers"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -33,3 +34,7 @@ def catalog_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dataset_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, DATASET_RESOURCES)
+
+
+def endpoint_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ENDPOINT_ANSWERS)

@@ -9,9 +9,10 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from catalogflow.plans.live import collect_in_waves, stored_responses
 from catalogflow.sources import matched as matched_sink
 from catalogflow.sources import pages as page_files
-from catalogflow.sources.paged_http import CatalogPagesReader, CatalogPagesSource, collect_in_waves, fetch_pages
+from catalogflow.sources.paged_http import CatalogPagesReader, CatalogPagesSource, fetch_pages
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # tasks can't import the tests
 
@@ -51,7 +52,7 @@ def _site(pages, failures=None):
     for offset, codes in (failures or {}).items():
         with open(os.path.join(folder, f"{offset}.status"), "w") as f:
             f.write(" ".join(map(str, codes)))
-    return {"url": folder, "source": StoredPages, "retry_delay": 0, "throttle": 0, "page_size": 2}
+    return {"url": folder, "source": StoredPages, "retry_delay": 0, "rate": 0, "page_size": 2}
 
 
 def test_retries_until_success(spark):
@@ -80,10 +81,14 @@ def test_landed_pages_are_files_named_by_page(spark):
     }
 
 
+def _waves(spark, site, **kwargs):
+    return collect_in_waves(spark, {1: site.pop("url")}, tempfile.mkdtemp(prefix="waves-"), **kwargs, **site)
+
+
 def test_waves_stop_at_the_target_and_discard_overshoot(spark):
     site = _site({2 * i: [_record(2 * i, ["Ujjal Pradesh"]), _record(2 * i + 1, ["Agra"])] for i in range(12)})
-    result = collect_in_waves(spark, tempfile.mkdtemp(prefix="waves-"), wave_pages=4, target=5, bound=None, **site)
-    fetched = spark.read.parquet(result["responses"]).select("page_no").distinct().count()
+    result = _waves(spark, site, wave_pages=4, target=5, bound=None)
+    fetched = stored_responses(spark, result["responses"]).select("page_no").distinct().count()
     assert fetched == 8  # two waves: the target is reached on page 5
     landed = page_files.read_landed_pages(spark, result["pages"])
     assert sorted(r.page_no for r in landed.collect()) == [1, 2, 3, 4, 5]
@@ -92,5 +97,13 @@ def test_waves_stop_at_the_target_and_discard_overshoot(spark):
 
 def test_waves_stop_at_an_empty_page(spark):
     site = _site({0: [_record(0, ["Ujjal Pradesh"])], 2: [], 4: [_record(4, ["Ujjal Pradesh"])]})
-    result = collect_in_waves(spark, tempfile.mkdtemp(prefix="waves-"), wave_pages=2, **site)
+    result = _waves(spark, site, wave_pages=2)
     assert [r.page_no for r in page_files.read_landed_pages(spark, result["pages"]).collect()] == [1]
+    assert [tuple(r) for r in spark.read.parquet(result["ends"]).collect()] == [(1, 1, 1, "empty_page")]
+
+
+def test_all_tasks_together_keep_the_rate(spark):
+    site = _site({2 * i: [_record(i, ["Agra"])] for i in range(20)}, {0: [503, 503]}) | {"rate": 10, "parallel": 4}
+    times = sorted(r.fetched_at.timestamp() for r in fetch_pages(spark, 1, 20, **site).collect())
+    assert len(times) == 22
+    assert all(late - early > 0.9 for early, late in zip(times, times[10:]))  # no 11 requests in much less than a second
