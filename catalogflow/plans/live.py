@@ -95,7 +95,10 @@ def collect_in_waves(
     ended is also logged as a warning.
     """
     responses = f"{output_dir}/responses"
-    runs = advance(stored_responses(spark, responses), {run: Progress(run) for run in endpoints}, jurisdiction, target, bound)
+    runs = {run: Progress(run) for run in endpoints}
+    earlier = stored_responses(spark, responses)
+    if not earlier.isEmpty():
+        runs = advance(earlier, runs, jurisdiction, target, bound)
     while going := [run for run in runs.values() if run.reason == "end"]:
         pages = json.dumps([[run.crawl_id, endpoints[run.crawl_id], run.pages + 1] for run in going])
         wave = fresh_dir(responses)

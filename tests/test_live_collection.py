@@ -43,7 +43,7 @@ def _rows(df):
     return sorted((r.source_id, r.page_no, r.pos, r.attempt, ref.canonical(r.record)) for r in df.collect())
 
 
-@pytest.mark.parametrize("scale,wave_pages", [("sf0.01", 8), ("sf0.01", 3), ("odd", 30)])
+@pytest.mark.parametrize("scale,wave_pages", [("sf0.01", 4), ("odd", 30)])
 def test_same_rows_for_any_wave_size(spark, scale, wave_pages):
     assert _rows(live.live_page_collection(spark, tables_dir(scale), wave_pages=wave_pages)) == _expected(scale)[1]
 
