@@ -95,3 +95,15 @@ def test_landed_pages_and_matched_output(spark):
         mine = sorted((r.seq, ref.canonical(r.record)) for r in matched if r.crawl_id == run)
         want = [(i + 1, ref.canonical(ref.json.dumps(rec))) for i, (_, _, rec) in enumerate(e["matched"])]
         assert mine == want
+
+
+@pytest.mark.parametrize("bound", ["U", "B"])
+def test_pages_past_the_sort_bound(spark, bound):
+    expected = {}
+    for key, page in ref.used_pages(_responses("odd")).items():
+        if rows := ref.rows_of(page["doc"]):
+            last = ref.last_jurisdiction(rows)
+            expected[key] = (last, last[:1] > bound)
+    got = C.past_sort_bound(spark, tables_dir("odd"), bound).collect()
+    assert {(r.crawl_id, r.page_no): (r.last_jurisdiction, r.past) for r in got} == expected
+    assert len(got) == len(expected)
