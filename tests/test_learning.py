@@ -1,6 +1,7 @@
 """Learned enrichments: held-out accuracy, complete labelling, suggestion scores."""
 
 import re
+import threading
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
@@ -140,3 +141,20 @@ def test_suggestions_match_a_brute_force_count(spark):
     expected = _brute_force_suggestions(rows, 0.5, 0.3)
     assert any(d.startswith("g") for d, _ in expected)
     assert got == expected
+
+
+def test_work_does_not_grow_with_pairs_of_a_large_group(spark):
+    # made-up rows: one description for all, "water" on two of three datasets, and a tag of its own on each
+    n = 30000
+    i = F.col("id")
+    df = spark.range(n).select(
+        F.concat(F.lit("d"), i).alias("dataset_id"), F.concat(F.lit("t"), i).alias("title"),
+        F.concat(F.lit("own"), i, F.when(i % 3 > 0, "|water").otherwise("")).alias("tags"), F.lit("monthly totals").alias("description"),
+    )
+    limit = threading.Timer(120, spark.interruptAll)  # every tag for every member would take many times as long
+    limit.start()
+    try:
+        got = L.suggest_tags(df).groupBy("tag", "score", "title_neighbours", "description_neighbours").count().collect()
+    finally:
+        limit.cancel()
+    assert list(map(tuple, got)) == [("water", n * 2 // 3 / (n - 1), 0, n - 1, n // 3)]
