@@ -2,7 +2,9 @@
 
 Each wave requests the next few pages of every run that still goes on and stores
 the answers before the stop rules see them, so no answer is lost in a crash and a
-run is asked for less than one wave of pages past its stop.  How far a run has come
+run is asked for less than one wave of pages past its stop.  The more runs go on,
+the fewer pages of each a wave needs to keep the requests flowing, so requests past
+a stop stay rare however many runs there are.  How far a run has come
 follows from the stored answers alone: a collection started again in the same
 folder goes on behind the last page it has.
 """
@@ -11,6 +13,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -23,7 +26,7 @@ from catalogflow.plans.collection import collect
 from catalogflow.session import ensure_checkpoint_dir, fresh_dir, new_run_dir
 from catalogflow.sources import matched as matched_sink
 from catalogflow.sources import tables
-from catalogflow.sources.paged_http import RESPONSE_SCHEMA, fetch_pages
+from catalogflow.sources.paged_http import DEFAULT_RATE, RESPONSE_SCHEMA, fetch_pages
 from catalogflow.sources.recorded_endpoint import RecordedPagesSource, store_answers
 from catalogflow.sources.responses import PAGE_KEYS, resolve_pages
 
@@ -39,6 +42,7 @@ class Progress(NamedTuple):
     reason: str = "end"
 
 
+WAVE_SECONDS = 30  # of requests at the permitted rate, since judging a wave's answers takes some ten seconds
 PROGRESS_SCHEMA = "crawl_id bigint, pages_kept bigint, matched bigint, reason string"
 
 
@@ -76,6 +80,11 @@ def stored_responses(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], RESPONSE_SCHEMA)
 
 
+def pages_per_run(runs: int, most: int, rate: float) -> int:
+    """How many pages, up to ``most``, a wave requests of each run: as few as fill ``WAVE_SECONDS`` at ``rate``."""
+    return min(most, math.ceil(rate * WAVE_SECONDS / runs)) if rate else most
+
+
 def collect_in_waves(
     spark: SparkSession,
     endpoints: dict[int, str],
@@ -84,12 +93,14 @@ def collect_in_waves(
     jurisdiction: str = DEFAULT_JURISDICTION,
     target: int | None = DEFAULT_TARGET,
     bound: str | None = DEFAULT_BOUND,
+    rate: float = DEFAULT_RATE,
     **options,
 ) -> dict[str, str]:
     """Collect one run per endpoint (crawl_id to address), then land kept pages and matches.
 
-    ``options`` go to the data source: ``rate`` (requests per second of all tasks
-    together), ``parallel``, ``retry_delay``, ``timeout`` and others.  Returns the
+    A wave requests at most ``wave_pages`` pages of a run, and fewer where many runs go on.
+    ``rate`` limits the requests per second of all tasks together.  ``options`` go to
+    the data source too: ``parallel``, ``retry_delay``, ``timeout`` and others.  Returns the
     folders written: those of ``collect``, ``responses`` with every answer, and
     ``ends`` with the reason why each run ended.  A run that an exhausted page
     ended is also logged as a warning.
@@ -102,7 +113,8 @@ def collect_in_waves(
     while going := [run for run in runs.values() if run.reason == "end"]:
         pages = json.dumps([[run.crawl_id, endpoints[run.crawl_id], run.pages + 1] for run in going])
         wave = fresh_dir(responses)
-        fetch_pages(spark, 1, wave_pages, runs=pages, **options).write.parquet(wave)
+        count = pages_per_run(len(going), wave_pages, rate)
+        fetch_pages(spark, 1, count, runs=pages, rate=rate, **options).write.parquet(wave)
         runs = advance(spark.read.schema(RESPONSE_SCHEMA).parquet(wave), runs, jurisdiction, target, bound)
     for run in runs.values():
         if run.reason == "no_response":

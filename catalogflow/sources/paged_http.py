@@ -31,6 +31,8 @@ RESPONSE_SCHEMA = (
     "fetched_at timestamp, http_status int, body string"
 )
 
+DEFAULT_RATE = 2  # requests per second
+
 
 class PageRequests(InputPartition):
     """The pages, as (crawl_id, url, page_no), that one of ``tasks`` tasks requests in turn."""
@@ -94,7 +96,7 @@ class CatalogPagesReader(DataSourceReader):
         self.parallel = int(options.get("parallel", "8"))
         self.max_attempts = int(options.get("max_attempts", "5"))
         self.retry_delay = float(options.get("retry_delay", "2"))
-        self.rate = float(options.get("rate", "2"))
+        self.rate = float(options.get("rate", DEFAULT_RATE))
         self.timeout = float(options.get("timeout", "30"))
         self.sort_field = options.get("sort_field", "field_asset_jurisdiction:name")
         self.on_exhausted = options.get("on_exhausted", "record")
