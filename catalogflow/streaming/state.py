@@ -51,7 +51,7 @@ class KeyedLog:
         try:
             return spark.read.schema(schema).parquet(self.versions_path)
         except AnalysisException:  # nothing written yet: the folder does not exist
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], schema).limit(0)  # the limit lets the optimizer drop joins with it
 
     def _base(self, spark: SparkSession, through: int) -> DataFrame | None:
         try:
@@ -79,8 +79,10 @@ class KeyedLog:
         raw = self._versions(spark).where(F.col("batch_id") < F.lit(before_batch))
         if base is not None:
             raw = raw.where(F.col("batch_id") > F.lit(through))
-        latest = F.max("batch_id").over(Window.partitionBy(*self.keys))
-        recent = raw.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
+        recent = raw
+        if before_batch - (0 if base is None else through + 1) > 1:  # a single batch has one version of each key
+            latest = F.max("batch_id").over(Window.partitionBy(*self.keys))
+            recent = raw.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest"))
         live = recent.where(~F.col("_deleted")).select(*self._columns())
         if base is None:
             return live
@@ -101,15 +103,23 @@ class KeyedLog:
             out = out.unionByName(
                 gone.select(*[F.col(c).cast(rows.schema[c].dataType) for c in cols]).withColumn("_deleted", F.lit(True))
             )
+        self.write_changes(out, batch_id)
+
+    def write_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Store ``changes`` as batch ``batch_id``: new versions of keys, and removals where ``_deleted`` is set.
+
+        One frame with both is computed once, where ``write`` computes its two frames separately.
+        """
+        values = [F.col(c) if c in self.keys else F.when(~F.col("_deleted"), F.col(c)).alias(c) for c in self._columns()]
         (
-            out.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            changes.select(*values, "_deleted", F.lit(batch_id).cast("bigint").alias("batch_id"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(self.versions_path)
         )
         if (batch_id + 1) % self.compact_every == 0:
-            spark = rows.sparkSession
+            spark = changes.sparkSession
             # start from the previous base, never from the one being (re)written
             self._read(spark, batch_id + 1, batch_id - self.compact_every).write.mode("overwrite").parquet(
                 f"{self.bases_path}/through={batch_id}"

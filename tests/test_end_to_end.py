@@ -73,6 +73,28 @@ def test_streamed_catalog_keeps_the_first_record_cleaned(spark):
     ]
 
 
+def test_streamed_catalog_follows_pages_whose_response_is_replaced(spark):
+    """Made-up batches: records move to the next one left, come back and go with a rejected page; null ids count as one."""
+    batches = [
+        [_response(1, 1, [FIRST, OTHER]), _response(1, 2, [AGAIN, _record(None, title=["n2"])]), _response(1, 3, [_record(None, title=["n3"])])],
+        [_response(1, 1, [OTHER], minute=1), _response(1, 2, None, minute=2, status=500)],
+        [_response(1, 2, [BAD, AGAIN], minute=3), _response(1, 1, [FIRST], minute=0, attempt=0)],
+        [_response(1, 1, [], minute=4), _response(1, 3, [FIRST], minute=4)],
+    ]
+    expected = [
+        [("d1", "Rain"), ("d2", ""), (None, "n2")],
+        [("d1", "Rain, newer"), ("d2", ""), (None, "n2")],
+        [("d2", ""), (None, "n3")],
+        [("d1", "Rain")],
+    ]
+    folder, state = tempfile.mkdtemp(prefix="made-up-"), tempfile.mkdtemp(prefix="state-")
+    for batch, catalog in zip(batches, expected):
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/crawl_responses.parquet")
+        table = catalog_ingest.ingest(table_stream(spark, folder, "crawl_responses"), state)
+        assert _rows(table.read(spark).select("dataset_id", "title")) == sorted(catalog, key=repr)
+    assert [(r.page_no, r.reason) for r in catalog_ingest.quarantined_pages(state).read(spark).collect()] == [(2, "bad_keywords")]
+
+
 def test_restart_drops_a_match_that_a_later_response_lost(spark):
     state = tempfile.mkdtemp(prefix="resume-")
     before = [_response(1, 1, [FIRST]), _response(2, 1, [OTHER])]

@@ -106,3 +106,16 @@ def test_keyed_log_compaction_matches_replayed_history(spark):
         assert {k: sorted(vs) for k, vs in got.items()} == history[before - 1], before
     assert log.last_batch(spark) == 10
     assert sorted(os.listdir(os.path.join(log.path, "bases"))) == ["through=2", "through=5", "through=8"]
+
+
+def test_keyed_log_of_one_batch_is_read_without_a_shuffle(spark, capsys):
+    """Only from the second batch on can one version of a key replace another."""
+    from catalogflow.streaming.state import KeyedLog
+
+    log = KeyedLog(tempfile.mkdtemp(prefix="keyed-"), ["k"], "k string, v bigint")
+    for batch, shuffled in enumerate([False, True]):
+        log.write(spark.createDataFrame([("a", batch), (None, 5)], "k string, v bigint"), batch)
+        live = log.read(spark)
+        live.explain()
+        assert ("Exchange" in capsys.readouterr().out) == shuffled
+        assert sorted(live.collect(), key=repr) == [("a", batch), (None, 5)]
