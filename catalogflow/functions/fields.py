stale_dataset_alerts: look at each record's fields once when judging and flattening

Symptom: turning pages into records used most of the processor time of the notices, far more than parsing the responses.
Evidence: over 0.03 GB one stage took 20 of 27 JVM CPU seconds. Alone, judging the same pages took 2.0 s on 4 cores: it unpacked each page three times and described whole records to learn whether they are objects. Flattening built each keyword list twice.
Fix: one pass over a page finds its first reason, objects are told by their own type, kinds are looked up only for values that could matter, and the keyword list is a column of its own. Joins with an empty store are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 676 -> 628 s, shuffle 0.88 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 2727 -> 2129 s, shuffle 5.30 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.31 GB, longest task 133 -> 121 s, peak JVM execution memory of a task 240 -> 240 MB; with hot keys, at 1 GB of input CPU 658 -> 549 s, shuffle 0.88 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -89,8 +89,8 @@ def first_value(v: Column) -> Column:
     Null for an absent field, a JSON null and an empty list; a JSON null first
     element is also null.
     """
-    arr = as_array(v)
-    first = F.when(arr.isNotNull(), F.get(arr, 0)).otherwise(v)
+    element = F.try_variant_get(v, "$[0]", "variant")
+    first = F.coalesce(element, F.when(as_array(v).isNull(), v))
     return F.when(~F.is_variant_null(first), first)
 
 
@@ -141,14 +141,12 @@ def is_falsy_scalar(v: Column) -> Column:
 
 
 def is_truthy_number_or_true(v: Column) -> Column:
-    """JSON ``true`` or a non-zero number: a keywords value that breaks tag joining."""
-    kind = variant_kind(v)
-    as_double = F.try_variant_get(v, "$", "double")
-    as_bool = F.try_variant_get(v, "$", "boolean")
-    return F.coalesce(
-        ((kind == F.lit("boolean")) & as_bool) | ((kind == F.lit("number")) & (as_double != 0)),
-        F.lit(False),
-    )
+    """JSON ``true`` or a non-zero number: a keywords value that breaks tag joining.
+
+    Only these and strings that hold a number convert to a non-zero number, so the
+    kind of lists is never looked up.
+    """
+    return F.when(F.try_variant_get(v, "$", "double") != 0, ~is_json_string(v)).otherwise(F.lit(False))
 
 
 def raw_jurisdiction_matches(jurisdiction_value: Column, jurisdiction: str) -> Column:
@@ -159,7 +157,7 @@ def raw_jurisdiction_matches(jurisdiction_value: Column, jurisdiction: str) -> C
     value never matches.  Never null.
     """
     arr = as_array(jurisdiction_value)
-    in_list = F.exists(arr, lambda e: variant_string(e) == F.lit(jurisdiction))
+    in_list = F.exists(arr, lambda e: (F.try_variant_get(e, "$", "string") == F.lit(jurisdiction)) & is_json_string(e))
     in_text = variant_string(jurisdiction_value).contains(jurisdiction)
     return F.coalesce(F.when(arr.isNotNull(), in_list).otherwise(in_text), F.lit(False))
 
@@ -179,5 +177,9 @@ def raw_jurisdiction_text(jurisdiction_value: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when a variant value is a JSON object."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when a variant value is a JSON object.
+
+    A cast to a struct without fields looks at the value's own type only, while its
+    schema would describe everything in it.
+    """
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()

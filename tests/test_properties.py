@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from catalogflow.operators import records as rec
+from catalogflow.operators.validation import page_rejection_reason
 from catalogflow.plans import catalog as C
 from catalogflow.sources import tables
+from catalogflow.sources.responses import page_rows
 from compare import assert_same_rows, spark_rows
 
 
@@ -54,3 +56,20 @@ def test_catalog_plan_is_one_shuffle_jvm_only_and_pruned(spark, sf):
 def test_top_k_keeps_only_k_rows_per_partition(spark, sf):
     plan = C.top_k(spark, sf)._jdf.queryExecution().sparkPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_rejection_reads_each_page_once_and_judges_odd_values(spark):
+    """Made-up records, some deliberately malformed: the plan unpacks the page's list a single time."""
+    here, name = "Ujjal Pradesh", "field_asset_jurisdiction:name"
+    pages = [
+        ("null", None), ("[]", None), ("{}", None), (f'[{{"{name}":["{here}"],"keywords":["a"]}},{{}}]', None),
+        (f'[{{"{name}":["{here}"],"keywords":2}},{{"{name}":null}},5]', "not_object"), ("[[]]", "not_object"), ("[null]", "not_object"),
+        (f'[{{"{name}":["{here}"],"keywords":2}},{{"{name}":null}}]', "bad_jurisdiction"), (f'[{{"{name}":false}}]', "bad_jurisdiction"),
+        *[(f'[{{"{name}":"in {here}","keywords":{k}}}]', "bad_keywords") for k in ("true", "2", "-0.5")],
+        *[(f'[{{"{name}":["x","{here}"],"keywords":{k}}}]', None) for k in ("false", "0", "0.0", "null", '"2"', '"true"', "[2]", '{"a":2}')],
+        *[(f'[{{"{name}":{j},"keywords":2}}]', None) for j in ('["Agra"]', f'[["{here}"]]', f'{{"{here}":1}}', "[]", '""')],
+    ]
+    bodies = spark.createDataFrame([(i, f'{{"data":{{"rows":{rows}}}}}') for i, (rows, _) in enumerate(pages)], "i int, body string")
+    judged = bodies.select("i", page_rejection_reason(page_rows(F.parse_json("body")), here).alias("reason"))
+    assert [r.reason for r in judged.orderBy("i").collect()] == [reason for _, reason in pages]
+    assert judged._jdf.queryExecution().optimizedPlan().toString().count("$.data.rows") == 1
