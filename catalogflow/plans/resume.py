@@ -19,6 +19,7 @@ from catalogflow.plans.collection_records import matching_records
 from catalogflow.session import new_run_dir
 from catalogflow.sources import tables
 from catalogflow.sources.pages import page_contents
+from catalogflow.sources.responses import resolve_pages
 
 LANDED_SCHEMA = "crawl_id bigint, page_no int, file_name string, content string, attempt int, fetched_at timestamp"
 IDENTITY = ["crawl_id", "page_no", "attempt", "fetched_at"]
@@ -43,7 +44,7 @@ def resume(
 ) -> DataFrame:
     """Land what is missing in one commit and return the matching records of the pages kept now."""
     spark = responses.sparkSession
-    kept = kept_pages(responses, jurisdiction, target, bound)
+    kept = kept_pages(resolve_pages(responses, keep_body=False), jurisdiction, target, bound)
     missing = kept.join(landed_pages(spark, state_dir).select(*IDENTITY), IDENTITY, "left_anti")
     contents = page_contents(missing).join(missing.select(*IDENTITY), ["crawl_id", "page_no"])
     contents.write.mode("append").parquet(f"{state_dir}/landed")

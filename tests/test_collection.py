@@ -1,6 +1,7 @@
 """Collection queries against a page-by-page restatement of the collector's rules."""
 
 import os
+import tempfile
 
 import pytest
 
@@ -107,3 +108,16 @@ def test_pages_past_the_sort_bound(spark, bound):
     got = C.past_sort_bound(spark, tables_dir("odd"), bound).collect()
     assert {(r.crawl_id, r.page_no): (r.last_jurisdiction, r.past) for r in got} == expected
     assert len(got) == len(expected)
+
+
+def test_collecting_reads_each_response_once(spark):
+    responses = spark.read.parquet(os.path.join(tables_dir("odd"), "crawl_responses.parquet"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    C.collect(responses.mapInArrow(counted, responses.schema), tempfile.mkdtemp(prefix="collect-"), target=None, bound=None)
+    assert read.value == responses.count()
